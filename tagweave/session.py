@@ -38,9 +38,9 @@ def build_session(app_name: str = "tagweave", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` (or the folder set on the context). The
-    library never invents a machine-local folder: if nothing is set, the
-    caller must set one.
+    Reads ``spark.checkpoint.dir`` (or the folder set on the context); if
+    neither is set, a folder under :func:`table_root` is used, which is shared
+    storage on a cluster.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,8 +53,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        # Fall back to the shared table root (the warehouse folder by default).
+        configured = f"{table_root(spark)}/_checkpoints"
     sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
@@ -68,3 +68,22 @@ def table_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
+
+
+NOW_CONF = "spark.tagweave.now"
+# Evaluation time used when a job is given none and the session names none,
+# so that repeated runs over the same tables give the same results.
+DEFAULT_NOW = "2027-01-01T00:00:00+00:00"
+
+
+def resolve_now(spark: SparkSession, now=None):
+    """The job's evaluation time: the argument, else ``spark.tagweave.now``, else DEFAULT_NOW."""
+    import datetime as dt
+
+    if now is None:
+        now = spark.conf.get(NOW_CONF, None) or DEFAULT_NOW
+    if isinstance(now, str):
+        now = dt.datetime.fromisoformat(now)
+    if now.tzinfo is None:
+        now = now.replace(tzinfo=dt.timezone.utc)
+    return now
