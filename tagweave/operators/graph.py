@@ -112,7 +112,8 @@ def tag_components(pairs: DataFrame, max_rounds: int = 1000) -> DataFrame:
     number of labels that changed.
     """
     edges = (pairs.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"))
-             .unionByName(pairs.select(F.col("tag_b").alias("src"), F.col("tag_a").alias("dst"))))
+             .unionByName(pairs.select(F.col("tag_b").alias("src"), F.col("tag_a").alias("dst")))
+             ).checkpoint()
     labels = (edges.select(F.col("src").alias("tag")).distinct()
               .withColumn("label", F.col("tag")).checkpoint())
     for _ in range(max_rounds):

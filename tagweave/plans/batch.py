@@ -299,3 +299,9 @@ def table_profile_job(spark: SparkSession, data_dir: str,
               "artist_embeddings": _stored(spark, data_dir),
               "clean_artists": clean.clean_artists(raw)}
     return quality.table_profile(tables, min_rows)
+
+
+def similar_artists_approx_job(spark: SparkSession, data_dir: str,
+                               k: int = embeddings.TOP_K) -> DataFrame:
+    checkpoint_dir(spark)
+    return embeddings.similar_artists_approx(_stored(spark, data_dir), k)
