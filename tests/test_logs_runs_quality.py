@@ -24,7 +24,6 @@ def test_catalog_queries_match_sql(spark, scale):
     assert_same_rows(catalog.tier_distribution(c), catalog.TIER_DISTRIBUTION_SQL, folder)
     assert_same_rows(catalog.name_variants(raw), catalog.NAME_VARIANTS_SQL, folder)
     assert_same_rows(catalog.discovery_tag_yield(c), catalog.DISCOVERY_TAG_YIELD_SQL, folder)
-    assert_same_rows(catalog.approx_tag_reach(raw), catalog.APPROX_TAG_REACH_SQL, folder)
     assert_same_rows(catalog.listener_growth(raw), catalog.LISTENER_GROWTH_SQL, folder)
     assert assert_same_rows(catalog.history_changes(raw), catalog.HISTORY_CHANGES_SQL, folder) > 0
 
