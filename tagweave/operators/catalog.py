@@ -65,10 +65,12 @@ def approx_tag_reach(raw: DataFrame, rsd: float = REACH_RSD,
     Every tag gets a HyperLogLog++ sketch (merged map-side, so a tag on a
     large share of rows costs one small sketch per task). Tags whose estimate
     is at most ``exact_limit`` are then counted exactly from their own rows,
-    so small counts are exact and only large ones are estimates.
+    so small counts are exact and only large ones are estimates. The sketch
+    table (one row per tag) is checkpointed, so the log is scanned twice.
     """
     obs = _tag_observations(raw)
-    sketch = obs.groupBy("tag").agg(F.approx_count_distinct("name_key", rsd).alias("est"))
+    sketch = (obs.groupBy("tag").agg(F.approx_count_distinct("name_key", rsd).alias("est"))
+              .checkpoint())
     small = sketch.filter(F.col("est") <= exact_limit).select("tag")
     exact = (obs.join(small, "tag", "left_semi").distinct()
              .groupBy("tag").agg(F.count(F.lit(1)).alias("exact")))
@@ -99,10 +101,10 @@ def previous_in_key(rows: DataFrame, key: str, carried: list[str]) -> DataFrame:
 
     Rows are ordered per (key, day) with a window, and the first row of each
     day takes the last row of the key's previous day from a per-day summary,
-    so no task has to sort all rows of one key.
+    so no task has to sort all rows of one key. The summary is aggregated on
+    the window's own partitioning, so it adds no shuffle of the rows.
     """
-    day = F.date_trunc("day", "run_ts")
-    rows = rows.withColumn("_day", day)
+    rows = rows.withColumn("_day", F.date_trunc("day", "run_ts"))
     w = Window.partitionBy(key, "_day").orderBy("run_ts", "row_seq")
     for c in carried:
         rows = rows.withColumn(f"_lag_{c}", F.lag(c).over(w))
@@ -120,14 +122,19 @@ def previous_in_key(rows: DataFrame, key: str, carried: list[str]) -> DataFrame:
 
 
 def history_changes(raw: DataFrame, drift: float = DRIFT) -> DataFrame:
-    """Listener drift and tag changes between consecutive observations of an artist."""
+    """Listener drift and tag changes between consecutive observations of an artist.
+
+    Repeated writes of one row are identical and sort next to each other, so
+    a copy is recognised by having its own ``row_seq`` as previous and is
+    dropped there, without a separate de-duplication shuffle.
+    """
     rows = (raw.filter(~is_blank("artist_name") & F.col("run_ts").isNotNull()
                        & F.col("listeners").isNotNull() & (F.col("source") != "chart_seed"))
-            .dropDuplicates(["row_seq"])
             .select(lower_key("artist_name").alias("name_key"), "run_ts", "row_seq",
                     "listeners", parse_json_array("tags").alias("tags")))
     paired = previous_in_key(rows, "name_key", ["row_seq", "listeners", "tags"])
-    paired = paired.filter(F.col("prev_row_seq").isNotNull())
+    paired = paired.filter(F.col("prev_row_seq").isNotNull()
+                           & (F.col("prev_row_seq") != F.col("row_seq")))
     tags_changed = F.coalesce(
         F.when(F.col("tags").isNotNull() & F.col("prev_tags").isNotNull(),
                F.sort_array("tags") != F.sort_array("prev_tags")), F.lit(False))
