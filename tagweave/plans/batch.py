@@ -237,13 +237,20 @@ def embedding_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_embeddings_job(spark: SparkSession, data_dir: str, now=None,
                              encoder=None) -> DataFrame:
-    """Embed clean artists without a stored vector and append them to the table."""
+    """Embed clean artists without a stored vector and append them to the embedding table.
+
+    The new rows are written once (so the encoder runs once), then a new
+    version of the table (stored rows plus new rows) is published. Returns
+    the appended rows; running it again over the published table adds none.
+    """
     now = resolve_now(spark, now)
     stored = _stored(spark, data_dir)
     new_rows = embeddings.bootstrap_embeddings(_clean(spark, data_dir), stored, now, encoder)
     root = table_root(spark)
-    path = append_rows(new_rows, root, f"{EMBEDDING_TABLE}_bootstrap/at={now:%Y%m%dT%H%M%S}")
-    return spark.read.schema(ARTIST_EMBEDDINGS).parquet(path)
+    path = append_rows(new_rows, root, f"{EMBEDDING_TABLE}_appended")
+    appended = spark.read.schema(ARTIST_EMBEDDINGS).parquet(path)
+    publish_version(stored.unionByName(appended), root, EMBEDDING_TABLE)
+    return appended
 
 
 def sync_embeddings_job(spark: SparkSession, data_dir: str, now=None,
@@ -273,7 +280,7 @@ def quality_metrics_job(spark: SparkSession, data_dir: str, now=None) -> DataFra
     now = resolve_now(spark, now)
     raw = _raw(spark, data_dir)
     metrics = quality.quality_metrics(raw, clean.clean_artists(raw), now)
-    path = append_rows(metrics, table_root(spark), f"{METRIC_TABLE}/at={now:%Y%m%dT%H%M%S}")
+    path = append_rows(metrics, table_root(spark), METRIC_TABLE)
     return spark.read.schema(quality.METRIC_ROW).parquet(path)
 
 

@@ -66,9 +66,14 @@ def read_current(spark: SparkSession, root: str, table: str,
 
 
 def append_rows(df: DataFrame, root: str, table: str) -> str:
-    """Append ``df`` to an append-only table under ``root``."""
-    path = _table_dir(root, table)
-    df.write.mode("append").parquet(path)
+    """Append ``df`` to an append-only table under ``root``.
+
+    Each append is its own folder (``appended=<time>-<id>``), so the caller can
+    read back exactly the rows it added while readers of the table see all.
+    """
+    now = dt.datetime.now(dt.timezone.utc)
+    path = f"{_table_dir(root, table)}/appended={now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
