@@ -108,7 +108,7 @@ def tag_components(pairs: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
     Minimum-label propagation with pointer jumping: each round a tag takes
     the smallest label among itself and its neighbours, then the label of its
-    label. Labels are checkpointed each round; the driver only sees the
+    label. Labels are checkpointed each round; the Spark driver only sees the
     number of labels that changed.
     """
     edges = (pairs.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"))

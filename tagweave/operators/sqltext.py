@@ -1,4 +1,4 @@
-"""DuckDB expressions that the reference SQL of the operators is built from.
+"""DuckDB expressions that the operators' SQL statements are built from.
 
 They state the Spark semantics in DuckDB terms: DuckDB's own case mapping
 differs from full Unicode case mapping on 'ß', 'İ' and final sigma, and its

@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB and compare result sets."""
+"""Comparison helpers: run a DuckDB statement of the same question and compare result sets."""
 
 from __future__ import annotations
 
