@@ -208,3 +208,39 @@ WITH rows AS (
 )
 SELECT * FROM flagged WHERE drifted OR tags_changed
 """
+
+
+def tag_trends(raw: DataFrame, min_listeners: int = 100) -> DataFrame:
+    """Per calendar month and tag: distinct artists observed with the tag, the
+    number of observations and the listeners summed over observations.
+
+    Uses eligible rows (listener floor, non-blank name) with a run time, each
+    repeated write once; a tag repeated in one row counts once for that row.
+    """
+    rows = (raw.filter(F.col("listeners").isNotNull() & (F.col("listeners") >= min_listeners)
+                       & ~is_blank("artist_name") & F.col("run_ts").isNotNull())
+            .dropDuplicates(["row_seq"])
+            .select(F.trunc(F.to_date("run_ts"), "month").alias("month"),
+                    upper_key("artist_name").alias("name_key"), "listeners",
+                    F.explode(F.array_distinct(F.filter(parse_json_array("tags"),
+                                                        lambda x: x.isNotNull()))).alias("tag")))
+    return (rows.groupBy("month", "tag")
+            .agg(F.count_distinct("name_key").alias("artists"),
+                 F.count(F.lit(1)).alias("observations"),
+                 F.sum("listeners").cast("bigint").alias("total_listeners")))
+
+
+TAG_TRENDS_SQL = f"""
+WITH rows AS (
+  SELECT DISTINCT * FROM artists_raw
+  WHERE listeners IS NOT NULL AND listeners >= 100 AND NOT {sql_is_blank('artist_name')}
+    AND run_ts IS NOT NULL
+), tagged AS (
+  SELECT CAST(date_trunc('month', run_ts) AS DATE) AS month, {sql_upper('artist_name')} AS name_key,
+         listeners, row_seq, unnest(list_distinct({sql_json_array('tags')})) AS tag
+  FROM rows
+)
+SELECT month, tag, count(DISTINCT name_key) AS artists, count(*) AS observations,
+       CAST(sum(listeners) AS BIGINT) AS total_listeners
+FROM tagged WHERE tag IS NOT NULL GROUP BY month, tag
+"""

@@ -313,3 +313,8 @@ def similar_artists_approx_job(spark: SparkSession, data_dir: str,
                                k: int = embeddings.TOP_K) -> DataFrame:
     checkpoint_dir(spark)
     return embeddings.similar_artists_approx(_stored(spark, data_dir), k)
+
+
+def tag_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly reach of every tag, for genre trend reports."""
+    return catalog.tag_trends(_raw(spark, data_dir))

@@ -17,7 +17,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a stored table with its declared schema.
 
     Projection and filters applied later are pushed into the Parquet scan.
+    Every stored timestamp is UTC, so calendar days and truncations are taken
+    in UTC: the session time zone is set to UTC here.
     """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 

@@ -26,6 +26,7 @@ def test_catalog_queries_match_sql(spark, scale):
     assert_same_rows(catalog.discovery_tag_yield(c), catalog.DISCOVERY_TAG_YIELD_SQL, folder)
     assert_same_rows(catalog.listener_growth(raw), catalog.LISTENER_GROWTH_SQL, folder)
     assert assert_same_rows(catalog.history_changes(raw), catalog.HISTORY_CHANGES_SQL, folder) > 0
+    assert assert_same_rows(catalog.tag_trends(raw), catalog.TAG_TRENDS_SQL, folder) > 0
 
 
 def test_history_stitches_days(spark):
