@@ -76,6 +76,16 @@ def visible_pairs(pairs: DataFrame, role: str = DEFAULT_ROLE,
     return pairs.filter(F.col("artist_count") >= min_count)
 
 
+def register_pair_policy(spark, name: str = "pair_visible",
+                         privileged: tuple[str, ...] = PRIVILEGED_ROLES,
+                         min_count: int = PUBLIC_MIN_ARTISTS) -> str:
+    """Register the visibility rule as a SQL function ``name(role, artist_count)``."""
+    roles = ", ".join("'" + r.replace("'", "''") + "'" for r in privileged)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(role STRING, artist_count BIGINT) "
+              f"RETURNS BOOLEAN RETURN role IN ({roles}) OR artist_count >= {int(min_count)}")
+    return name
+
+
 def top_pairs_per_tag(pairs: DataFrame, k: int = TOP_PARTNERS) -> DataFrame:
     """For every tag in the pair table, its ``k`` most frequent partners.
 
