@@ -92,10 +92,12 @@ def top_pairs_per_tag(pairs: DataFrame, k: int = TOP_PARTNERS) -> DataFrame:
     Spark limits each window group to ``k`` rows before the shuffle, so a hub
     tag with many partners is cut down map-side.
     """
-    cols = ["artist_count", "total_listeners"]
-    both = (pairs.select(F.col("tag_a").alias("tag"), F.col("tag_b").alias("partner"), *cols)
-            .unionByName(pairs.select(F.col("tag_b").alias("tag"),
-                                      F.col("tag_a").alias("partner"), *cols)))
+    cols = [F.col("artist_count"), F.col("total_listeners")]
+    # Both directions of every pair from one pass over the pair table.
+    both = pairs.select(F.explode(F.array(
+        F.struct(F.col("tag_a").alias("tag"), F.col("tag_b").alias("partner"), *cols),
+        F.struct(F.col("tag_b").alias("tag"), F.col("tag_a").alias("partner"), *cols))).alias("e")
+    ).select("e.*")
     w = Window.partitionBy("tag").orderBy(F.col("artist_count").desc(),
                                           F.col("total_listeners").desc(),
                                           F.col("partner").asc())
@@ -159,12 +161,14 @@ def approx_tag_co_occurrence(clean: DataFrame, min_support: int = 4) -> DataFram
     artists are counted exactly; rarer pairs may be missed, and pairs seen on
     a single artist are never reported.
     """
-    tagged = clean.select("artist_name", F.explode(
-        F.array_distinct(F.filter(F.col("tags"), lambda x: x.isNotNull()))).alias("tag"))
-    frequent = (tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    # The (artist, position, tag) list is materialised once and read by both
+    # the frequency count and the pruning step.
+    listed = (clean.select("artist_name", F.posexplode(F.col("tags")).alias("pos", "tag"))
+              .filter(F.col("tag").isNotNull()).checkpoint())
+    frequent = (listed.select("artist_name", "tag").distinct()
+                .groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") >= min_support).select("tag"))
-    pruned = (clean.select("artist_name", F.posexplode(F.col("tags")).alias("pos", "tag"))
-              .join(frequent, "tag", "left_semi")
+    pruned = (listed.join(frequent, "tag", "left_semi")
               .groupBy("artist_name")
               .agg(F.array_sort(F.collect_list(F.struct("pos", "tag"))).alias("tp"))
               .select(F.transform("tp", lambda s: s["tag"]).alias("tags")))
