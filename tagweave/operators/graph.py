@@ -151,6 +151,20 @@ def tag_components(pairs: DataFrame, max_rounds: int = 1000) -> DataFrame:
             .select("tag", F.col("label").alias("component"), "component_size"))
 
 
+def genre_clusters(components: DataFrame, tag_counts: DataFrame, top: int = 5) -> DataFrame:
+    """Each connected tag group with its size and its ``top`` tags carried by the
+    most clean artists (ties by tag). The per-group ranking is a window limit,
+    cut map-side, so one very large group costs ``top`` rows per task."""
+    w = Window.partitionBy("component").orderBy(F.col("artist_count").desc(), F.col("tag").asc())
+    ranked = (components.join(tag_counts.select("tag", "artist_count"), "tag")
+              .withColumn("rk", F.row_number().over(w)).filter(F.col("rk") <= top))
+    return (ranked.groupBy("component")
+            .agg(F.max("component_size").alias("component_size"),
+                 F.array_sort(F.collect_list(F.struct("rk", "tag"))).alias("t"))
+            .select("component", "component_size",
+                    F.transform("t", lambda x: x["tag"]).alias("top_tags")))
+
+
 def approx_tag_co_occurrence(clean: DataFrame, min_support: int = 4) -> DataFrame:
     """Tag pair artist counts for very large catalogues.
 
@@ -233,3 +247,15 @@ reach(tag, other) AS (
 comp AS (SELECT tag, min(other) AS component FROM reach GROUP BY tag)
 SELECT tag, component, count(*) OVER (PARTITION BY component) AS component_size FROM comp
 """
+
+GENRE_CLUSTERS_SQL = f"""
+WITH comps AS ({TAG_COMPONENTS_SQL}),
+counts AS ({TAG_ARTIST_COUNTS_SQL}),
+ranked AS (
+  SELECT c.component, c.component_size, c.tag,
+         row_number() OVER (PARTITION BY c.component ORDER BY n.artist_count DESC, c.tag ASC) AS rk
+  FROM comps c JOIN counts n ON c.tag = n.tag
+)
+SELECT component, max(component_size) AS component_size, list(tag ORDER BY rk) AS top_tags
+FROM ranked WHERE rk <= 5 GROUP BY component
+"""

@@ -320,3 +320,11 @@ def similar_artists_approx_job(spark: SparkSession, data_dir: str,
 def tag_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly reach of every tag, for genre trend reports."""
     return catalog.tag_trends(_raw(spark, data_dir))
+
+
+def genre_clusters_job(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """Connected tag groups with their size and most carried tags."""
+    checkpoint_dir(spark)
+    c = _clean(spark, data_dir)
+    pairs = graph.tag_co_occurrence(c)
+    return graph.genre_clusters(graph.tag_components(pairs), graph.tag_artist_counts(c), top)

@@ -97,3 +97,14 @@ def test_visible_pairs_privileged(spark, sf001):
     pairs = graph.tag_co_occurrence(c)
     assert graph.visible_pairs(pairs, "ACCOUNTADMIN").count() == pairs.count()
     assert graph.visible_pairs(pairs, "accountadmin").filter(F.col("artist_count") < 10).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_components_and_clusters_match_sql(spark, scale):
+    from tests.helpers import data_dir
+    folder = data_dir(scale)
+    c = clean.clean_artists(read_table(spark, folder, "artists_raw"))
+    comps = graph.tag_components(graph.tag_co_occurrence(c))
+    assert assert_same_rows(comps, graph.TAG_COMPONENTS_SQL, folder) > 0
+    clusters = graph.genre_clusters(comps, graph.tag_artist_counts(c))
+    assert assert_same_rows(clusters, graph.GENRE_CLUSTERS_SQL, folder) > 0

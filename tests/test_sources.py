@@ -36,3 +36,12 @@ def test_pair_policy_as_sql_function(spark, sf001):
     admin = spark.sql(f"SELECT * FROM pairs_for_policy WHERE {fn}('ACCOUNTADMIN', artist_count)")
     assert public.count() == graph.visible_pairs(pairs, "PUBLIC").count()
     assert admin.count() == pairs.count()
+
+
+def test_missing_table_reads_as_empty_first_run(spark):
+    from tagweave.sources import read_table_or_empty
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = read_table_or_empty(spark, folder, "artists_raw")
+    assert df.count() == 0 and df.schema == ARTISTS_RAW
+    from tagweave.operators import refresh
+    assert refresh.load_baseline(df).count() == 0
