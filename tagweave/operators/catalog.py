@@ -124,17 +124,17 @@ def previous_in_key(rows: DataFrame, key: str, carried: list[str]) -> DataFrame:
 def history_changes(raw: DataFrame, drift: float = DRIFT) -> DataFrame:
     """Listener drift and tag changes between consecutive observations of an artist.
 
-    Repeated writes of one row are identical and sort next to each other, so
-    a copy is recognised by having its own ``row_seq`` as previous and is
-    dropped there, without a separate de-duplication shuffle.
+    Repeated writes of one row are collapsed first; the de-duplication is an
+    aggregate on ``row_seq`` that Spark combines map-side, so even a row
+    written a very large number of times never reaches one window whole.
     """
     rows = (raw.filter(~is_blank("artist_name") & F.col("run_ts").isNotNull()
                        & F.col("listeners").isNotNull() & (F.col("source") != "chart_seed"))
+            .dropDuplicates(["row_seq"])
             .select(lower_key("artist_name").alias("name_key"), "run_ts", "row_seq",
                     "listeners", parse_json_array("tags").alias("tags")))
     paired = previous_in_key(rows, "name_key", ["row_seq", "listeners", "tags"])
-    paired = paired.filter(F.col("prev_row_seq").isNotNull()
-                           & (F.col("prev_row_seq") != F.col("row_seq")))
+    paired = paired.filter(F.col("prev_row_seq").isNotNull())
     tags_changed = F.coalesce(
         F.when(F.col("tags").isNotNull() & F.col("prev_tags").isNotNull(),
                F.sort_array("tags") != F.sort_array("prev_tags")), F.lit(False))
