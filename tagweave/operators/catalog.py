@@ -147,7 +147,7 @@ def history_changes(raw: DataFrame, drift: float = DRIFT) -> DataFrame:
 TIER_DISTRIBUTION_SQL = f"""
 WITH clean_artists AS ({CLEAN_ARTISTS_SQL})
 SELECT popularity_tier, count(*) AS artists,
-       100.0 * count(*) / sum(count(*)) OVER () AS share_pct
+       CAST(100.0 * count(*) / sum(count(*)) OVER () AS DOUBLE) AS share_pct
 FROM clean_artists GROUP BY popularity_tier
 """
 
@@ -183,8 +183,8 @@ WITH rows AS (
 SELECT {sql_upper('artist_name')} AS name_key, count(*) AS observations,
        arg_min(listeners, (run_ts, row_seq)) AS first_listeners,
        arg_max(listeners, (run_ts, row_seq)) AS last_listeners,
-       100.0 * (arg_max(listeners, (run_ts, row_seq)) - arg_min(listeners, (run_ts, row_seq)))
-         / arg_min(listeners, (run_ts, row_seq)) AS growth_pct
+       CAST(100.0 * (arg_max(listeners, (run_ts, row_seq)) - arg_min(listeners, (run_ts, row_seq)))
+         / arg_min(listeners, (run_ts, row_seq)) AS DOUBLE) AS growth_pct
 FROM rows GROUP BY 1
 """
 
