@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tagweave.operators import catalog, clean, graph
 from tagweave.sources import read_table

@@ -1,7 +1,5 @@
-import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tagweave.operators import clean, graph
 from tagweave.schemas import ARTISTS_RAW
