@@ -244,3 +244,38 @@ SELECT month, tag, count(DISTINCT name_key) AS artists, count(*) AS observations
        CAST(sum(listeners) AS BIGINT) AS total_listeners
 FROM tagged WHERE tag IS NOT NULL GROUP BY month, tag
 """
+
+
+def catalogue_growth(raw: DataFrame, min_listeners: int = 100) -> DataFrame:
+    """Per run, eligible rows and artists (upper-cased names) observed for the first
+    time in that run, by run time then arrival order.
+
+    The first observation per name is a keyed ``min_by`` with map-side partial
+    results, so a name on a large share of the log costs one row per task.
+    """
+    eligible = raw.filter(F.col("listeners").isNotNull() & (F.col("listeners") >= min_listeners)
+                          & ~is_blank("artist_name") & F.col("run_ts").isNotNull())
+    first = (eligible.groupBy(upper_key("artist_name").alias("name_key"))
+             .agg(F.min_by("run_id", F.struct("run_ts", "row_seq")).alias("run_id")))
+    new = first.groupBy("run_id").agg(F.count(F.lit(1)).alias("new_artists"))
+    per_run = (eligible.dropDuplicates(["row_seq"]).groupBy("run_id")
+               .agg(F.min("run_ts").alias("run_ts"), F.count(F.lit(1)).alias("eligible_rows")))
+    return (per_run.join(new, "run_id", "left")
+            .select("run_id", "run_ts", "eligible_rows",
+                    F.coalesce(F.col("new_artists"), F.lit(0)).cast("bigint").alias("new_artists")))
+
+
+CATALOGUE_GROWTH_SQL = f"""
+WITH eligible AS (
+  SELECT DISTINCT * FROM artists_raw
+  WHERE listeners IS NOT NULL AND listeners >= 100 AND NOT {sql_is_blank('artist_name')}
+    AND run_ts IS NOT NULL
+), first AS (
+  SELECT {sql_upper('artist_name')} AS name_key, arg_min(run_id, (run_ts, row_seq)) AS run_id
+  FROM eligible GROUP BY 1
+), new AS (SELECT run_id, count(*) AS new_artists FROM first GROUP BY run_id)
+SELECT e.run_id, min(e.run_ts) AS run_ts, count(*) AS eligible_rows,
+       CAST(coalesce(any_value(n.new_artists), 0) AS BIGINT) AS new_artists
+FROM eligible e LEFT JOIN new n ON e.run_id = n.run_id
+GROUP BY e.run_id
+"""

@@ -165,6 +165,18 @@ def genre_clusters(components: DataFrame, tag_counts: DataFrame, top: int = 5) -
                     F.transform("t", lambda x: x["tag"]).alias("top_tags")))
 
 
+def tag_similarity(pairs: DataFrame, tag_counts: DataFrame) -> DataFrame:
+    """Jaccard similarity of every tag pair in the pair table, by clean artists:
+    shared artists / artists carrying either tag. Both tag counts are joined on
+    the tag key; the per-tag table is one row per tag."""
+    a = tag_counts.select(F.col("tag").alias("tag_a"), F.col("artist_count").alias("artists_a"))
+    b = tag_counts.select(F.col("tag").alias("tag_b"), F.col("artist_count").alias("artists_b"))
+    j = pairs.select("tag_a", "tag_b", F.col("artist_count").alias("shared")).join(a, "tag_a").join(b, "tag_b")
+    union = F.col("artists_a") + F.col("artists_b") - F.col("shared")
+    return j.select("tag_a", "tag_b", "shared", "artists_a", "artists_b",
+                    (F.col("shared") / union).cast("double").alias("jaccard"))
+
+
 def approx_tag_co_occurrence(clean: DataFrame, min_support: int = 4) -> DataFrame:
     """Tag pair artist counts for very large catalogues.
 
@@ -259,3 +271,12 @@ ranked AS (
 SELECT component, max(component_size) AS component_size, list(tag ORDER BY rk) AS top_tags
 FROM ranked WHERE rk <= 5 GROUP BY component
 """
+
+TAG_SIMILARITY_SQL = f"""
+WITH pairs AS ({TAG_CO_OCCURRENCE_SQL}),
+counts AS ({TAG_ARTIST_COUNTS_SQL})
+SELECT p.tag_a, p.tag_b, p.artist_count AS shared, a.artist_count AS artists_a,
+       b.artist_count AS artists_b,
+       CAST(p.artist_count AS DOUBLE) / (a.artist_count + b.artist_count - p.artist_count) AS jaccard
+FROM pairs p JOIN counts a ON p.tag_a = a.tag JOIN counts b ON p.tag_b = b.tag
+"""

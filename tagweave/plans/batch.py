@@ -328,3 +328,14 @@ def genre_clusters_job(spark: SparkSession, data_dir: str, top: int = 5) -> Data
     c = _clean(spark, data_dir)
     pairs = graph.tag_co_occurrence(c)
     return graph.genre_clusters(graph.tag_components(pairs), graph.tag_artist_counts(c), top)
+
+
+def tag_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Related tags: Jaccard similarity of tag pairs by shared clean artists."""
+    c = _clean(spark, data_dir)
+    return graph.tag_similarity(graph.tag_co_occurrence(c), graph.tag_artist_counts(c))
+
+
+def catalogue_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists first observed in each run."""
+    return catalog.catalogue_growth(_raw(spark, data_dir))

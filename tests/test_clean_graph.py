@@ -108,3 +108,17 @@ def test_components_and_clusters_match_sql(spark, scale):
     assert assert_same_rows(comps, graph.TAG_COMPONENTS_SQL, folder) > 0
     clusters = graph.genre_clusters(comps, graph.tag_artist_counts(c))
     assert assert_same_rows(clusters, graph.GENRE_CLUSTERS_SQL, folder) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_tag_similarity_and_growth_match_sql(spark, scale):
+    from tagweave.operators import catalog
+    from tests.helpers import data_dir
+    folder = data_dir(scale)
+    raw = read_table(spark, folder, "artists_raw")
+    c = clean.clean_artists(raw)
+    sim = graph.tag_similarity(graph.tag_co_occurrence(c), graph.tag_artist_counts(c))
+    assert assert_same_rows(sim, graph.TAG_SIMILARITY_SQL, folder) > 0
+    assert sim.filter("jaccard <= 0 OR jaccard > 1").count() == 0
+    growth = catalog.catalogue_growth(raw)
+    assert assert_same_rows(growth, catalog.CATALOGUE_GROWTH_SQL, folder) > 0
