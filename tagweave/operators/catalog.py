@@ -4,8 +4,8 @@ crawl yield, tag reach, listener growth and change history.
 Per-artist work is written so that one artist holding a large share of the
 log is never processed whole in one task: aggregates use keyed ``max_by`` /
 ``min_by`` with map-side partial aggregation, and the change history orders
-each artist's rows within one day at a time and stitches the days together
-with a small per-day summary.
+each artist's rows one bucket (run time, block of arrival numbers) at a time
+and stitches the buckets together with a small per-bucket summary.
 """
 
 from __future__ import annotations
@@ -95,33 +95,43 @@ def listener_growth(raw: DataFrame, min_listeners: int = 100) -> DataFrame:
          / F.col("first_listeners")).cast("double"))
 
 
-def previous_in_key(rows: DataFrame, key: str, carried: list[str]) -> DataFrame:
+SEQ_BLOCK = 1_000_000
+
+
+def previous_in_key(rows: DataFrame, key: str, carried: list[str],
+                    seq_block: int = SEQ_BLOCK) -> DataFrame:
     """Add ``prev_<c>`` for each carried column: the previous row of the same key
     in (run_ts, row_seq) order.
 
-    Rows are ordered per (key, day) with a window, and the first row of each
-    day takes the last row of the key's previous day from a per-day summary,
-    so no task has to sort all rows of one key. The summary is aggregated on
-    the window's own partitioning, so it adds no shuffle of the rows.
+    Rows of a key are cut into buckets (run_ts, row_seq div ``seq_block``),
+    which are contiguous in that order and hold at most ``seq_block`` rows of
+    the key (``row_seq`` must be unique). Rows are ordered within a bucket by a
+    window; the first row of a bucket takes the last row of the key's
+    previous bucket from a per-bucket summary. No task sorts more than one
+    bucket of one key, however many rows the key has.
     """
-    rows = rows.withColumn("_day", F.date_trunc("day", "run_ts"))
-    w = Window.partitionBy(key, "_day").orderBy("run_ts", "row_seq")
+    bucket = F.struct(F.col("run_ts").alias("ts"),
+                      F.floor(F.col("row_seq") / F.lit(seq_block)).alias("blk"))
+    rows = rows.withColumn("_bucket", bucket)
+    w = Window.partitionBy(key, "_bucket").orderBy("row_seq")
     for c in carried:
         rows = rows.withColumn(f"_lag_{c}", F.lag(c).over(w))
-    rows = rows.withColumn("_first_of_day", F.row_number().over(w) == 1)
-    last = (rows.groupBy(key, "_day")
-            .agg(F.max_by(F.struct(*carried), F.struct("run_ts", "row_seq")).alias("_last")))
-    days = Window.partitionBy(key).orderBy("_day")
-    prev_day = last.select(key, "_day", F.lag("_last").over(days).alias("_prev_last"))
-    joined = rows.join(prev_day, [key, "_day"], "left")
+    rows = rows.withColumn("_first_of_bucket", F.row_number().over(w) == 1)
+    last = (rows.groupBy(key, "_bucket")
+            .agg(F.max_by(F.struct(*carried), F.col("row_seq")).alias("_last")))
+    buckets = Window.partitionBy(key).orderBy("_bucket")
+    prev_bucket = last.select(key, "_bucket", F.lag("_last").over(buckets).alias("_prev_last"))
+    joined = rows.join(prev_bucket, [key, "_bucket"], "left")
     for c in carried:
         joined = joined.withColumn(
             f"prev_{c}",
-            F.when(F.col("_first_of_day"), F.col(f"_prev_last.{c}")).otherwise(F.col(f"_lag_{c}")))
-    return joined.drop("_day", "_first_of_day", "_prev_last", *[f"_lag_{c}" for c in carried])
+            F.when(F.col("_first_of_bucket"), F.col(f"_prev_last.{c}"))
+            .otherwise(F.col(f"_lag_{c}")))
+    return joined.drop("_bucket", "_first_of_bucket", "_prev_last",
+                       *[f"_lag_{c}" for c in carried])
 
 
-def history_changes(raw: DataFrame, drift: float = DRIFT) -> DataFrame:
+def history_changes(raw: DataFrame, drift: float = DRIFT, seq_block: int = SEQ_BLOCK) -> DataFrame:
     """Listener drift and tag changes between consecutive observations of an artist.
 
     Repeated writes of one row are collapsed first; the de-duplication is an
@@ -133,7 +143,7 @@ def history_changes(raw: DataFrame, drift: float = DRIFT) -> DataFrame:
             .dropDuplicates(["row_seq"])
             .select(lower_key("artist_name").alias("name_key"), "run_ts", "row_seq",
                     "listeners", parse_json_array("tags").alias("tags")))
-    paired = previous_in_key(rows, "name_key", ["row_seq", "listeners", "tags"])
+    paired = previous_in_key(rows, "name_key", ["row_seq", "listeners", "tags"], seq_block)
     paired = paired.filter(F.col("prev_row_seq").isNotNull())
     tags_changed = F.coalesce(
         F.when(F.col("tags").isNotNull() & F.col("prev_tags").isNotNull(),

@@ -29,6 +29,14 @@ def test_catalog_queries_match_sql(spark, scale):
     assert assert_same_rows(catalog.tag_trends(raw), catalog.TAG_TRENDS_SQL, folder) > 0
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_history_with_small_buckets_matches_sql(spark, scale):
+    folder = data_dir(scale)
+    raw = read_table(spark, folder, "artists_raw")
+    assert assert_same_rows(catalog.history_changes(raw, seq_block=3),
+                            catalog.HISTORY_CHANGES_SQL, folder) > 0
+
+
 def test_history_stitches_days(spark):
     from tagweave.schemas import ARTISTS_RAW
     d1, d2 = dt.datetime(2025, 1, 1, 2), dt.datetime(2025, 1, 5, 2)
