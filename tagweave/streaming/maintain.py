@@ -135,9 +135,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str,
         F.col("blank_names").cast("double").alias("value"),
         F.lit(now).cast("timestamp").alias("measurement_time"),
         (F.col("blank_names") == 0).alias("passed"))
-    empty_raw = clean_table.limit(0).select(*[F.col(c) for c in ("artist_name",)])
-    clean_metrics = Q.quality_metrics(empty_raw, clean_table, now).filter(
-        F.col("table_name") == "ARTISTS_CLEAN")
+    clean_metrics = Q.clean_table_metrics(clean_table, now)
     write_batch_output(raw_metric.unionByName(clean_metrics), root, METRICS_OUT, batch_id)
 
     spark.createDataFrame([(batch_id, now)], _COMMIT_SCHEMA).coalesce(1).write.mode(
