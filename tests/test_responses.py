@@ -67,3 +67,22 @@ def test_seed_artists_low_listener_entry_does_not_block(spark):
     df = _resp(spark, [("chart.getTopArtists", None, 1, 200, page)])
     out = R.seed_artists(R.usable_responses(df)).collect()
     assert [(r["artist_name"], r["position"]) for r in out] == [("zed", 1)]
+
+
+def test_page_and_width_limits(spark):
+    def tags_page(names):
+        return json.dumps({"toptags": {"tag": [{"name": n} for n in names]}})
+
+    df = spark.createDataFrame(
+        [(0, "run", "tag.getTopTags", None, 1, 1, 200, None, tags_page([" Rock", "pop", "ROCK", ""])),
+         (1, "run", "tag.getTopTags", None, 21, 1, 200, None, tags_page(["late"])),
+         (2, "run", "tag.getTopTags", None, 2, 1, 200, None, tags_page(["jazz", "pop"])),
+         (3, "run", "tag.getTopArtists", "rock", 1, 1, 200, None,
+          json.dumps({"topartists": {"artist": [{"name": f" A{i} "} for i in range(105)]
+                      + [{"name": " "}]}}))], API_RESPONSES)
+    usable = R.usable_responses(df)
+    assert [(r["tag"], r["position"]) for r in R.seed_tags(usable).orderBy("position").collect()] == \
+        [("rock", 1), ("pop", 2), ("jazz", 3)]
+    edges = R.tag_artist_edges(usable).collect()
+    assert len(edges) == 100 and {r["rank"] for r in edges} == set(range(1, 101))
+    assert all(r["artist_name"] == r["artist_name"].strip() != "" for r in edges)
