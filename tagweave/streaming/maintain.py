@@ -13,7 +13,7 @@ and writes the state of this one under its own batch id:
   including pairs under the support threshold (hidden on read, not
   forgotten). Only names whose winner changed contribute signed deltas: the
   old winner's pairs are subtracted and the new winner's added;
-* running totals of the log (blank names);
+* the running count of blank names in the log, carried in the metric rows;
 * outputs: the clean table, the visible pair table and the four metrics.
 
 A batch that is replayed after a failure reads the same previous state and
@@ -38,7 +38,6 @@ from tagweave.sources import write_batch_output
 
 WINNERS = "winners"
 PAIR_STATE = "pair_state"
-TOTALS = "totals"
 CLEAN_OUT = "artists_clean"
 PAIRS_OUT = "tag_co_occurrence"
 METRICS_OUT = "metric_results"
@@ -49,8 +48,6 @@ _PAIR_STATE_SCHEMA = T.StructType([
     T.StructField("tag_a", T.StringType()), T.StructField("tag_b", T.StringType()),
     T.StructField("artist_count", T.LongType()), T.StructField("total_listeners", T.LongType()),
     T.StructField("pairings", T.LongType())])
-_TOTALS_SCHEMA = T.StructType([T.StructField("raw_rows", T.LongType()),
-                               T.StructField("blank_names", T.LongType())])
 _COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
                                T.StructField("committed_at", T.TimestampType())])
 
@@ -117,20 +114,20 @@ def process_batch(batch: DataFrame, batch_id: int, root: str,
     pairs_path = write_batch_output(pairs, root, PAIR_STATE, batch_id)
     pairs = spark.read.schema(_PAIR_STATE_SCHEMA).parquet(pairs_path)
 
-    prev_totals = _read_state(spark, root, TOTALS, _TOTALS_SCHEMA, prev_id)
-    totals = (prev_totals.unionByName(batch.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(is_blank("artist_name")).alias("blank_names")))
-        .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("raw_rows", "blank_names")]))
-    totals_path = write_batch_output(totals, root, TOTALS, batch_id)
-    totals = spark.read.schema(_TOTALS_SCHEMA).parquet(totals_path)
+    # The log's running blank-name count is carried in the previous batch's metric rows.
+    prev_metrics = _read_state(spark, root, METRICS_OUT, Q.METRIC_ROW, prev_id)
+    prev_blank = (prev_metrics.filter(F.col("metric_name") == "DMF_NULL_ARTIST_NAME")
+                  .select(F.col("value").cast("bigint").alias("blank_names")))
+    blank_total = (prev_blank.unionByName(
+        batch.agg(F.count_if(is_blank("artist_name")).alias("blank_names")))
+        .agg(F.coalesce(F.sum("blank_names"), F.lit(0)).cast("bigint").alias("blank_names")))
 
     clean_path = write_batch_output(C.finish_clean(winners), root, CLEAN_OUT, batch_id)
     clean_table = spark.read.schema(CLEAN_ARTISTS).parquet(clean_path)
     write_batch_output(G.finish_pairs(pairs, min_artists), root, PAIRS_OUT, batch_id)
 
     now = dt.datetime.now(dt.timezone.utc)
-    raw_metric = totals.select(
+    raw_metric = blank_total.select(
         F.lit("DMF_NULL_ARTIST_NAME").alias("metric_name"), F.lit("ARTISTS_RAW").alias("table_name"),
         F.col("blank_names").cast("double").alias("value"),
         F.lit(now).cast("timestamp").alias("measurement_time"),
