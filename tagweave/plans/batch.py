@@ -65,24 +65,29 @@ def tag_co_occurrence_job(spark: SparkSession, data_dir: str,
 
 def visible_pairs_job(spark: SparkSession, data_dir: str,
                       role: str = graph.DEFAULT_ROLE) -> DataFrame:
+    """Pair rows that ``role`` may see under the visibility policy (public threshold 10)."""
     return graph.visible_pairs(_pairs(spark, data_dir), role)
 
 
 def top_pairs_per_tag_job(spark: SparkSession, data_dir: str,
                           k: int = graph.TOP_PARTNERS) -> DataFrame:
+    """Each tag's ``k`` most frequent co-occurring tags, for related-tag lists."""
     return graph.top_pairs_per_tag(_pairs(spark, data_dir), k)
 
 
 def tag_artist_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean artists and their listeners per tag, each artist once per tag."""
     return graph.tag_artist_counts(_clean(spark, data_dir))
 
 
 def tag_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of tags in the pair graph, for genre clustering."""
     checkpoint_dir(spark)
     return graph.tag_components(_pairs(spark, data_dir))
 
 
 def approx_tag_co_occurrence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair artist counts for very large catalogues, pruning rare tags first."""
     checkpoint_dir(spark)
     return graph.approx_tag_co_occurrence(_clean(spark, data_dir))
 
@@ -90,49 +95,60 @@ def approx_tag_co_occurrence_job(spark: SparkSession, data_dir: str) -> DataFram
 # -- log analytics ------------------------------------------------------------
 
 def tier_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of clean artists per popularity tier."""
     return catalog.tier_distribution(_clean(spark, data_dir))
 
 
 def name_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identity keys seen under more than one exact spelling in the log."""
     return catalog.name_variants(_raw(spark, data_dir))
 
 
 def discovery_tag_yield_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean artists and listeners brought in by each crawl discovery tag."""
     return catalog.discovery_tag_yield(_clean(spark, data_dir))
 
 
 def approx_tag_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct artists ever observed with each tag in the whole log."""
     checkpoint_dir(spark)
     return catalog.approx_tag_reach(_raw(spark, data_dir))
 
 
 def listener_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners at each artist's first and last eligible observation."""
     return catalog.listener_growth(_raw(spark, data_dir))
 
 
 def history_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listener drift and tag changes between consecutive observations of an artist."""
     return catalog.history_changes(_raw(spark, data_dir))
 
 
 # -- runs and snapshot checks -------------------------------------------------
 
 def run_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit counters of each run recomputed from the log."""
     return runs.run_summary(_raw(spark, data_dir))
 
 
 def reconcile_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit log against snapshot log: missing, repeated and disagreeing audit rows."""
     return runs.reconcile_runs(_raw(spark, data_dir), read_table(spark, data_dir, "pipeline_runs"))
 
 
 def run_configs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed settings of each run, flagging runs off the production settings."""
     return runs.run_configs(read_table(spark, data_dir, "pipeline_runs"))
 
 
 def daily_run_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, successes, empty runs and rows written per UTC day."""
     return runs.daily_run_stats(read_table(spark, data_dir, "pipeline_runs"))
 
 
 def duplicate_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, snapshot rows written more than once and their extra copies."""
     return runs.duplicate_snapshots(_raw(spark, data_dir))
 
 
@@ -150,6 +166,7 @@ def validate_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- landed responses ---------------------------------------------------------
 
 def usable_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed request, the deciding attempt and whether it yielded data."""
     return _usable(spark, data_dir)
 
 
@@ -165,35 +182,42 @@ def validate_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and API method: requests, attempts, retries and outcomes."""
     return resp.response_errors(read_table(spark, data_dir, "api_responses"))
 
 
 def parse_artist_info_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed artist profiles from usable artist.getInfo answers."""
     return _profiles(spark, data_dir)
 
 
 def seed_tags_job(spark: SparkSession, data_dir: str,
                   pages: int = resp.TOP_TAGS_PAGES) -> DataFrame:
+    """Ordered distinct seed tags of each run from the top-tags pages."""
     return resp.seed_tags(_usable(spark, data_dir), pages)
 
 
 def seed_artists_job(spark: SparkSession, data_dir: str,
                      pages: int = resp.CHART_PAGES) -> DataFrame:
+    """Chart seed snapshot rows of each run from the chart pages."""
     return resp.seed_artists(_usable(spark, data_dir), pages)
 
 
 def tag_artist_edges_job(spark: SparkSession, data_dir: str,
                          width: int = resp.ARTISTS_PER_TAG) -> DataFrame:
+    """Ranked tag -> artist edges from the per-tag top lists."""
     return resp.tag_artist_edges(_usable(spark, data_dir), width)
 
 
 def name_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested artist names answered under another canonical name."""
     return resp.name_corrections(_profiles(spark, data_dir))
 
 
 # -- change detection ---------------------------------------------------------
 
 def load_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last known name, listeners and tags per lower-cased name, for change detection."""
     return refresh.load_baseline(_raw(spark, data_dir))
 
 
@@ -233,6 +257,7 @@ def embed_text_job(spark: SparkSession, data_dir: str, encoder=None) -> DataFram
 
 
 def embedding_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge action (insert, update, keep, untouched) of every bio source and stored vector."""
     return embeddings.embedding_plan(_clean(spark, data_dir), _stored(spark, data_dir))
 
 
@@ -267,11 +292,13 @@ def sync_embeddings_job(spark: SparkSession, data_dir: str, now=None,
 
 
 def invalid_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored vectors or hashes that cannot be used, with the first failed rule."""
     return embeddings.invalid_embeddings(_stored(spark, data_dir))
 
 
 def similar_artists_job(spark: SparkSession, data_dir: str,
                         k: int = embeddings.TOP_K) -> DataFrame:
+    """Exact ``k`` nearest artists by bio-vector cosine for every usable artist."""
     return embeddings.similar_artists(_stored(spark, data_dir), k)
 
 
@@ -288,21 +315,25 @@ def quality_metrics_job(spark: SparkSession, data_dir: str, now=None) -> DataFra
 
 def freshness_gate_job(spark: SparkSession, data_dir: str, now=None,
                        hours: int = quality.FRESHNESS_HOURS) -> DataFrame:
+    """Verdict: did some run succeed within the last ``hours`` before ``now``."""
     return quality.freshness_gate(read_table(spark, data_dir, "pipeline_runs"),
                                   resolve_now(spark, now), hours)
 
 
 def metric_gate_job(spark: SparkSession, data_dir: str,
                     last: int = quality.GATE_WINDOW) -> DataFrame:
+    """Verdict on the newest duplicate-artist measurement among the newest results."""
     return quality.metric_gate(read_table(spark, data_dir, "metric_results"), last)
 
 
 def latest_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most recent value of each metric on each table, for monitoring."""
     return quality.latest_metrics(read_table(spark, data_dir, "metric_results"))
 
 
 def table_profile_job(spark: SparkSession, data_dir: str,
                       min_rows: int = quality.MIN_ROWS) -> DataFrame:
+    """Row and column counts per table with the minimum-row-count rule."""
     raw = _raw(spark, data_dir)
     tables = {"artists_raw": raw,
               "pipeline_runs": read_table(spark, data_dir, "pipeline_runs"),
@@ -313,6 +344,7 @@ def table_profile_job(spark: SparkSession, data_dir: str,
 
 def similar_artists_approx_job(spark: SparkSession, data_dir: str,
                                k: int = embeddings.TOP_K) -> DataFrame:
+    """Approximate ``k`` nearest artists for the whole catalogue."""
     checkpoint_dir(spark)
     return embeddings.similar_artists_approx(_stored(spark, data_dir), k)
 
