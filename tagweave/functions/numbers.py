@@ -26,6 +26,7 @@ def drifted(old, new, pct: float = 0.10) -> Column:
 
 
 def popularity_tier(listeners) -> Column:
+    """'mega', 'major', 'mid' or 'niche' from the listener thresholds."""
     listeners = _col(listeners)
     expr = None
     for name, floor in TIERS:

@@ -29,6 +29,7 @@ CLEAN_COLUMNS = ["artist_name", "mbid", "listeners", "playcount", "bio_summary",
 
 
 def source_rank(col="source"):
+    """Tie-break rank of a row source within one run (higher wins)."""
     c = F.col(col)
     expr = None
     for name, rank in SOURCE_RANK.items():
@@ -47,6 +48,7 @@ def winner_order():
 
 
 def eligible_rows(raw: DataFrame, min_listeners: int = MIN_LISTENERS) -> DataFrame:
+    """Rows that may win: listeners known and at the floor or above, name not blank."""
     return raw.filter(F.col("listeners").isNotNull()
                       & (F.col("listeners") >= min_listeners)
                       & ~is_blank("artist_name"))

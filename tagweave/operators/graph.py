@@ -49,6 +49,7 @@ def pair_counts(clean: DataFrame) -> DataFrame:
 
 
 def finish_pairs(counts: DataFrame, min_artists: int = MIN_ARTISTS) -> DataFrame:
+    """Apply the support threshold to pair counts and add the mean listeners per pairing."""
     return (counts.filter(F.col("artist_count") >= min_artists)
             .select("tag_a", "tag_b",
                     F.col("artist_count").cast("bigint").alias("artist_count"),

@@ -107,6 +107,7 @@ def checked_responses(responses: DataFrame) -> DataFrame:
 
 
 def validate_responses(responses: DataFrame) -> DataFrame:
+    """Per distinct response_id: valid flag and the first failed envelope rule."""
     return checked_responses(responses).select(
         "response_id", F.col("reason").isNull().alias("valid"), "reason")
 

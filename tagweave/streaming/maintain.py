@@ -168,12 +168,15 @@ def current_output(spark: SparkSession, root: str, table: str, schema: T.StructT
 
 
 def current_clean(spark: SparkSession, root: str) -> DataFrame:
+    """The clean table after the newest complete micro-batch."""
     return current_output(spark, root, CLEAN_OUT, CLEAN_ARTISTS)
 
 
 def current_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The visible tag pair table after the newest complete micro-batch."""
     return current_output(spark, root, PAIRS_OUT, TAG_CO_OCCURRENCE)
 
 
 def current_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The metric rows of the newest complete micro-batch."""
     return current_output(spark, root, METRICS_OUT, Q.METRIC_ROW)
