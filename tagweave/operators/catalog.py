@@ -4,8 +4,8 @@ crawl yield, tag reach, listener growth and change history.
 Per-artist work is written so that one artist holding a large share of the
 log is never processed whole in one task: aggregates use keyed ``max_by`` /
 ``min_by`` with map-side partial aggregation, and the change history orders
-each artist's rows one bucket (run time, block of arrival numbers) at a time
-and stitches the buckets together with a small per-bucket summary.
+each artist's rows one bounded bucket (run time, block of arrival numbers)
+at a time and hands each bucket the last row of the bucket before it.
 """
 
 from __future__ import annotations
@@ -95,40 +95,36 @@ def listener_growth(raw: DataFrame, min_listeners: int = 100) -> DataFrame:
          / F.col("first_listeners")).cast("double"))
 
 
-SEQ_BLOCK = 1_000_000
+SEQ_BLOCK = 100_000
 
 
 def previous_in_key(rows: DataFrame, key: str, carried: list[str],
                     seq_block: int = SEQ_BLOCK) -> DataFrame:
     """Add ``prev_<c>`` for each carried column: the previous row of the same key
-    in (run_ts, row_seq) order.
-
-    Rows of a key are cut into buckets (run_ts, row_seq div ``seq_block``),
-    which are contiguous in that order and hold at most ``seq_block`` rows of
-    the key (``row_seq`` must be unique). Rows are ordered within a bucket by a
-    window; the first row of a bucket takes the last row of the key's
-    previous bucket from a per-bucket summary. No task sorts more than one
-    bucket of one key, however many rows the key has.
+    in (run_ts, row_seq) order. ``carried`` must start with ``row_seq``, which
+    must be unique.
+
+    Rows of a key are grouped into buckets (run_ts, row_seq div ``seq_block``),
+    which are contiguous in that order and hold at most ``seq_block`` rows, so
+    each bucket is one bounded sorted array. A window over a key's buckets
+    hands every bucket the last row of the bucket before it, and each row is
+    then paired with its predecessor by array position: one pass over the
+    rows, no join, and no task sorts more than one bucket of one key.
     """
     bucket = F.struct(F.col("run_ts").alias("ts"),
                       F.floor(F.col("row_seq") / F.lit(seq_block)).alias("blk"))
-    rows = rows.withColumn("_bucket", bucket)
-    w = Window.partitionBy(key, "_bucket").orderBy("row_seq")
-    for c in carried:
-        rows = rows.withColumn(f"_lag_{c}", F.lag(c).over(w))
-    rows = rows.withColumn("_first_of_bucket", F.row_number().over(w) == 1)
-    last = (rows.groupBy(key, "_bucket")
-            .agg(F.max_by(F.struct(*carried), F.col("row_seq")).alias("_last")))
-    buckets = Window.partitionBy(key).orderBy("_bucket")
-    prev_bucket = last.select(key, "_bucket", F.lag("_last").over(buckets).alias("_prev_last"))
-    joined = rows.join(prev_bucket, [key, "_bucket"], "left")
-    for c in carried:
-        joined = joined.withColumn(
-            f"prev_{c}",
-            F.when(F.col("_first_of_bucket"), F.col(f"_prev_last.{c}"))
-            .otherwise(F.col(f"_lag_{c}")))
-    return joined.drop("_bucket", "_first_of_bucket", "_prev_last",
-                       *[f"_lag_{c}" for c in carried])
+    grouped = (rows.groupBy(key, bucket.alias("_bucket"))
+               .agg(F.array_sort(F.collect_list(F.struct(*carried))).alias("_rows")))
+    w = Window.partitionBy(key).orderBy("_bucket")
+    grouped = grouped.withColumn("_prev_last", F.lag(F.element_at("_rows", -1)).over(w))
+    paired = F.transform(
+        "_rows",
+        lambda x, i: F.struct(x.alias("cur"),
+                              F.when(i == 0, F.col("_prev_last"))
+                              .otherwise(F.col("_rows")[i - 1]).alias("prev")))
+    exploded = grouped.select(key, F.explode(paired).alias("_p"))
+    return exploded.select(key, *[F.col(f"_p.cur.{c}").alias(c) for c in carried],
+                           *[F.col(f"_p.prev.{c}").alias(f"prev_{c}") for c in carried])
 
 
 def history_changes(raw: DataFrame, drift: float = DRIFT, seq_block: int = SEQ_BLOCK) -> DataFrame:
