@@ -62,13 +62,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
     five words match nothing. Repeated rows of either table give each passage once;
     rows without an id are left out and other columns ignored.
     """
-    items = stored(_shingled(benchmark.where("item_id IS NOT NULL"), "item_id").where(F.size("shingles") > 0)
-                   .distinct().select("item_id", "shingles", F.size("shingles").alias("size"),
-                                      _simhash("shingles").alias("bits")))
+    items = stored(_shingled(benchmark.where("item_id IS NOT NULL"), "item_id").distinct())
+    items = stored(items.where(F.size("shingles") > 0).select(
+        "item_id", "shingles", F.size("shingles").alias("size"), _simhash("shingles").alias("bits")))
     runs = items.select("size", F.posexplode("shingles").alias("offset", "shingle")).distinct()
     shingled = _shingled(docs.where("doc_id IS NOT NULL"), "doc_id")
-    # The join keeps the few runs that an item has; the benchmark's side is the small one.
-    places = stored(shingled.select("doc_id", F.posexplode("shingles").alias("place", "shingle"))
+    # The join keeps the few runs that an item has; the benchmark's side is the small one. The outer
+    # form of explode spares a filter on the array, for which Spark would compute it once more.
+    places = stored(shingled.select("doc_id", F.posexplode_outer("shingles").alias("place", "shingle"))
                     .join(runs, "shingle")
                     .select("doc_id", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start"), "size")
                     .distinct())

@@ -18,7 +18,7 @@ from tagweave.llm.tables import read_corpus_table, stored
 MALE_TITLES = ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа")
 PATTERNS = {
-    "email": r"[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9_%+-])[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "phone": r"\+\d{1,3}[ .-]?(?:\(?\d{2,4}\)?(?:[ .-]?\d{3,4}){2}|\d(?:[ .-]?\d{2}){4})(?!\d)",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
@@ -102,8 +102,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     real data of another. Whoever has ``key`` can test a guess, so keep it secret.
     """
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    hits = stored(docs.select("doc_id", F.array_distinct(found).alias("entities")).where(F.size("entities") > 0)
-                  .select("doc_id", F.explode("entities").alias("entity"))
+    hits = stored(docs.select("doc_id", F.explode_outer(F.array_distinct(found)).alias("entity")).where("entity IS NOT NULL")
                   .select("doc_id", F.when(_kind(F.col("entity")) == "name", F.col("entity"))
                           .otherwise(F.lower("entity")).alias("entity")))
     again = derive_again(hits.select("entity").distinct(), key)

@@ -86,7 +86,7 @@ def link_fingerprints(distinct: DataFrame) -> DataFrame:
     ``distinct`` has every fingerprint once, in ``bits``. Each set of fingerprints
     around one value is linked to its smallest member instead of pair by pair.
     """
-    placed = distinct.select("bits", F.explode(_meetings(F.col("bits"))).alias("at")).select("bits", "at.*")
+    placed = distinct.select("bits", F.explode_outer(_meetings(F.col("bits"))).alias("at")).select("bits", "at.*")
     shared = (placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("cell"))
     met = placed.join(shared, "cell", "left_semi")
     # Values of the cell that are one changed bit away: a bit of that segment is set or cleared.
@@ -96,7 +96,7 @@ def link_fingerprints(distinct: DataFrame) -> DataFrame:
     fitting = F.filter(changed, lambda bit: (F.col("bits").bitwiseAND(bit) == 0) == F.col("higher"))
     values = F.when(F.col("segment") < 0, F.array("bits")).otherwise(
         F.transform(fitting, lambda bit: F.col("bits").bitwiseXOR(bit)))
-    around = (met.select("bits", F.explode(values).alias("value"))
+    around = (met.select("bits", F.explode_outer(values).alias("value"))
               .groupBy("value").agg(F.min("bits").alias("other"), F.collect_list("bits").alias("all"))
               .where(F.size("all") > 1))
     return around.select(F.explode("all").alias("bits"), "other").where("bits != other").distinct()

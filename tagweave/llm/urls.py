@@ -45,7 +45,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     asked = (captures.select("page_id", "url", "fetched_at", host.alias("_host"))
-             .select("page_id", "url", "fetched_at", F.explode(domains).alias("_domain")))
+             .select("page_id", "url", "fetched_at", F.explode_outer(domains).alias("_domain")))
     spans = listing_intervals(entries)
     active = ((F.col("_domain") == F.col("domain")) & (F.col("fetched_at") >= F.col("since"))
               & (F.col("until").isNull() | (F.col("fetched_at") < F.col("until"))))
