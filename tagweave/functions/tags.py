@@ -15,6 +15,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_whole_json(c) -> Column:
+    """Whether text is exactly one strict JSON value.
+
+    Spark's parser stops after the first value, so the text is read as the first
+    of two array elements: anything left over makes the array malformed or longer.
+    """
+    framed = F.from_json(F.concat(F.lit("["), _col(c), F.lit(",1]")), "array<string>", STRICT_JSON)
+    return F.coalesce(F.size(framed) == 2, F.lit(False))
+
+
 def parse_json_array(c) -> Column:
     """Parse JSON-array text into ``array<string>``.
 
@@ -23,8 +33,7 @@ def parse_json_array(c) -> Column:
     text after the closing bracket give NULL.
     """
     c = _col(c)
-    parsed = F.from_json(c, "array<string>", STRICT_JSON)
-    return F.when(F.rtrim(c).endswith("]"), parsed)
+    return F.when(c.rlike(r"^\s*\[") & is_whole_json(c), F.from_json(c, "array<string>", STRICT_JSON))
 
 
 def parse_json_array_or_empty(c) -> Column:
@@ -44,11 +53,6 @@ def normalize_tag_names(tag_structs) -> Column:
     return F.transform(kept, lambda t: F.lower(strip_ws(t["name"])))
 
 
-def tags_differ(a, b) -> Column:
-    """Sorted tag lists differ: order is ignored, repeats count."""
-    return F.sort_array(_col(a)) != F.sort_array(_col(b))
-
-
 def json_array_text(c) -> Column:
     """Serialise an ``array<string>`` as JSON-array text."""
     return F.to_json(_col(c))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.functions import is_blank, parse_json_array, popularity_tier, upper_key
-from tagweave.operators.sqltext import sql_json_array, sql_tier, sql_upper
+from tagweave.operators.sqltext import sql_is_blank, sql_json_array, sql_tier, sql_upper
 
 MIN_LISTENERS = 100
 SEED_SOURCE = "chart_seed"
@@ -81,22 +81,16 @@ def clean_artists(raw: DataFrame, min_listeners: int = MIN_LISTENERS) -> DataFra
 
 
 CLEAN_ARTISTS_SQL = f"""
-WITH eligible AS (
-  SELECT *, {sql_upper('artist_name')} AS name_key,
-         CASE source WHEN 'snowball' THEN 3 WHEN 'refresh' THEN 2
-                     WHEN 'chart_seed' THEN 1 ELSE 0 END AS src_rank
-  FROM artists_raw
-  WHERE listeners IS NOT NULL AND listeners >= 100
-    AND artist_name IS NOT NULL AND trim(artist_name, ' ') <> ''
-), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY name_key
-                               ORDER BY run_ts DESC NULLS LAST, src_rank DESC, row_seq DESC) AS rn
-  FROM eligible
-), parsed AS (
-  SELECT * EXCLUDE (tags), {sql_json_array('tags')} AS tags FROM ranked WHERE rn = 1
-)
-SELECT artist_name, mbid, listeners, playcount, bio_summary, source, discovery_tag, run_id,
-       run_ts, tags, CAST(len(tags) AS BIGINT) AS tag_count, {sql_tier('listeners')} AS popularity_tier
-FROM parsed
-WHERE source = 'chart_seed' OR len(tags) > 0
+SELECT * REPLACE (CAST(tag_count AS BIGINT) AS tag_count) FROM (
+  SELECT newest.artist_name, newest.mbid, newest.listeners, newest.playcount, newest.bio_summary,
+         newest.source, newest.discovery_tag, newest.run_id, newest.run_ts,
+         {sql_json_array('newest.tags')} AS tags, len({sql_json_array('newest.tags')}) AS tag_count,
+         {sql_tier('newest.listeners')} AS popularity_tier
+  FROM (SELECT arg_max(log, {{'time': coalesce(run_ts, TIMESTAMPTZ '0001-01-01 00:00:00+00'),
+                             'source': list_position(['chart_seed', 'refresh', 'snowball'], source),
+                             'seq': row_seq}}) AS newest
+        FROM artists_raw AS log
+        WHERE listeners >= 100 AND NOT {sql_is_blank('artist_name')}
+        GROUP BY {sql_upper('artist_name')}))
+WHERE tag_count > 0 OR source = 'chart_seed'
 """

@@ -24,25 +24,38 @@ DEFAULT_ROLE = "PUBLIC"
 TOP_PARTNERS = 10
 
 
-def _weighted_pairs(tags_col: str = "tags"):
-    """Array of (tag_a, tag_b, w) for one row's tag array; NULL elements pair with nothing."""
-    tags = F.filter(F.col(tags_col), lambda x: x.isNotNull())
-    counted = F.transform(
-        F.array_distinct(tags),
-        lambda t: F.struct(t.alias("tag"), F.size(F.filter(tags, lambda x: x == t)).alias("m")))
-    return F.flatten(F.transform(
-        counted,
-        lambda a: F.transform(
-            F.filter(counted, lambda b: b["tag"] > a["tag"]),
-            lambda b: F.struct(a["tag"].alias("tag_a"), b["tag"].alias("tag_b"),
-                               (a["m"] * b["m"]).cast("bigint").alias("w")))))
+def _counted_tags(tags_col: str = "tags"):
+    """One row's distinct tags in order, each with how often it occurs; NULL elements are left out.
+
+    In a sorted list a tag's copies stand together, so each distinct tag is
+    counted by its first place and the next tag's.
+    """
+    tags = F.array_sort(F.filter(F.col(tags_col), lambda x: x.isNotNull()))
+    starts = F.transform(F.array_distinct(tags), lambda t: F.struct(
+        t.alias("tag"), (F.array_position(tags, t) - 1).alias("at")))
+    return F.struct(starts.alias("starts"), F.size(tags).cast("bigint").alias("n"))
+
+
+def tag_pairs(rows: DataFrame, *keep: str) -> DataFrame:
+    """Every pair ``tag_a < tag_b`` of each row's ``tags`` with its number of pairings ``w``.
+
+    The list is counted once, then its first tags are exploded and after them
+    the partners that follow, so a list of n tags costs its n(n-1)/2 pairs.
+    """
+    counted = rows.select(*keep, _counted_tags().alias("c")).select(
+        *keep, F.transform("c.starts", lambda s, i: F.struct(
+            s["tag"].alias("tag"),
+            (F.coalesce(F.get("c.starts", i + 1)["at"], F.col("c.n")) - s["at"]).alias("m"))).alias("all"))
+    first = counted.select(*keep, "all", F.posexplode_outer("all").alias("i", "a")).where("a IS NOT NULL")
+    later = F.slice("all", F.col("i") + 2, F.size("all"))
+    return (first.select(*keep, "a", F.explode_outer(later).alias("b")).where("b IS NOT NULL")
+            .select(*keep, F.col("a.tag").alias("tag_a"), F.col("b.tag").alias("tag_b"),
+                    (F.col("a.m") * F.col("b.m")).cast("bigint").alias("w")))
 
 
 def pair_counts(clean: DataFrame) -> DataFrame:
     """All tag pairs with artist count, listener total and number of pairings."""
-    exploded = (clean.select(F.col("listeners"), F.explode(_weighted_pairs()).alias("p"))
-                .select("p.tag_a", "p.tag_b", "p.w", "listeners"))
-    return (exploded.groupBy("tag_a", "tag_b")
+    return (tag_pairs(clean, "listeners").groupBy("tag_a", "tag_b")
             .agg(F.count(F.lit(1)).alias("artist_count"),
                  F.sum(F.col("listeners") * F.col("w")).alias("total_listeners"),
                  F.sum("w").alias("pairings")))
@@ -199,25 +212,19 @@ def approx_tag_co_occurrence(clean: DataFrame, min_support: int = 4) -> DataFram
               .groupBy("artist_name")
               .agg(F.array_sort(F.collect_list(F.struct("pos", "tag"))).alias("tp"))
               .select(F.transform("tp", lambda s: s["tag"]).alias("tags")))
-    counts = (pruned.select(F.explode(_weighted_pairs()).alias("p"))
-              .groupBy("p.tag_a", "p.tag_b").agg(F.count(F.lit(1)).alias("n")))
+    counts = tag_pairs(pruned).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n"))
     return counts.filter(F.col("n") >= 2).select(
         "tag_a", "tag_b", F.col("n").cast("double").alias("artist_count_estimate"))
 
 
 TAG_CO_OCCURRENCE_SQL = f"""
-WITH clean_artists AS ({CLEAN_ARTISTS_SQL}),
-artist_tags AS (
-  SELECT artist_name, listeners, tag FROM (
-    SELECT artist_name, listeners, unnest(tags) AS tag FROM clean_artists) WHERE tag IS NOT NULL
-)
-SELECT a.tag AS tag_a, b.tag AS tag_b,
-       count(DISTINCT a.artist_name) AS artist_count,
-       CAST(sum(a.listeners) AS BIGINT) AS total_listeners,
-       avg(a.listeners) AS avg_listeners
-FROM artist_tags a JOIN artist_tags b ON a.artist_name = b.artist_name AND a.tag < b.tag
-GROUP BY a.tag, b.tag
-HAVING count(DISTINCT a.artist_name) >= 3
+SELECT first AS tag_a, second AS tag_b, count(DISTINCT artist_name) AS artist_count,
+       CAST(sum(listeners) AS BIGINT) AS total_listeners, avg(listeners) AS avg_listeners
+FROM (SELECT artist_name, listeners, first, unnest(tags) AS second
+      FROM (SELECT artist_name, listeners, tags, unnest(tags) AS first FROM ({CLEAN_ARTISTS_SQL})))
+WHERE first < second
+GROUP BY ALL
+HAVING artist_count >= 3
 """
 
 VISIBLE_PAIRS_SQL = f"SELECT * FROM ({TAG_CO_OCCURRENCE_SQL}) WHERE artist_count >= 10"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagweave.functions import (PY_WHITESPACE, clean_bio, long_or_zero, lower_key,
+from tagweave.functions import (PY_WHITESPACE, clean_bio, is_whole_json, long_or_zero, lower_key,
                                 normalize_tag_names, strip_ws)
 from tagweave.operators.sqltext import sql_lower
 from tagweave.schemas import (ARTIST_INFO_BODY, CHART_ARTISTS_BODY, TAG_ARTISTS_BODY,
@@ -34,7 +34,7 @@ REQUEST = ["run_id", "method", "request_key", "page"]
 
 
 def _object_keys():
-    return F.json_object_keys("body")
+    return F.when(is_whole_json("body"), F.json_object_keys("body"))
 
 
 def request_outcomes(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:

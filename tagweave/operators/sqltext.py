@@ -25,7 +25,7 @@ def sql_is_blank(expr: str) -> str:
 def sql_json_array(expr: str) -> str:
     """JSON-array text as a VARCHAR list; NULL for anything else."""
     as_json = f"TRY_CAST({expr} AS JSON)"
-    return (f"CASE WHEN json_type({as_json}) = 'ARRAY' AND rtrim({expr}) LIKE '%]' "
+    return (f"CASE WHEN json_type({as_json}) = 'ARRAY' "
             f"THEN from_json({as_json}, '[\"VARCHAR\"]') END")
 
 

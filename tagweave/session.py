@@ -8,6 +8,9 @@ timestamp in the catalogue is UTC.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import SparkSession
 
 BASE_CONF = {
@@ -73,17 +76,18 @@ def table_root(spark: SparkSession) -> str:
 
 
 NOW_CONF = "spark.tagweave.now"
-# Evaluation time used when a job is given none and the session names none,
-# so that repeated runs over the same tables give the same results.
-DEFAULT_NOW = "2027-01-01T00:00:00+00:00"
+NOW_VARIABLE = "TAGWEAVE_NOW"
 
 
 def resolve_now(spark: SparkSession, now=None):
-    """The job's evaluation time: the argument, else ``spark.tagweave.now``, else DEFAULT_NOW."""
-    import datetime as dt
+    """The job's evaluation time: the argument, else ``spark.tagweave.now``, else ``TAGWEAVE_NOW``, else the current time.
+
+    The setting and the environment variable let past runs be repeated.
+    """
 
     if now is None:
-        now = spark.conf.get(NOW_CONF, None) or DEFAULT_NOW
+        now = (spark.conf.get(NOW_CONF, None) or os.environ.get(NOW_VARIABLE)
+               or dt.datetime.now(dt.timezone.utc))
     if isinstance(now, str):
         now = dt.datetime.fromisoformat(now)
     if now.tzinfo is None:

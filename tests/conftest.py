@@ -10,7 +10,7 @@ time.tzset()
 
 @pytest.fixture(scope="session")
 def spark():
-    from tagweave.session import TABLE_ROOT_CONF, build_session
+    from tagweave.session import NOW_CONF, TABLE_ROOT_CONF, build_session
 
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session(
@@ -18,6 +18,7 @@ def spark():
         conf={"spark.sql.shuffle.partitions": "8",
               "spark.sql.warehouse.dir": f"{scratch}/warehouse",
               TABLE_ROOT_CONF: f"{scratch}/tables",
+              NOW_CONF: "2027-01-01T00:00:00+00:00",
               "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
