@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tagweave.llm.tables import read_corpus_table
+from tagweave.llm.tables import read_corpus_table, stored
 from tagweave.llm.words import WordNumbers, batches, number_words, spread
 from tagweave.session import checkpoint_dir
 
@@ -240,8 +240,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     across = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (files.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
              .select("part", F.coalesce(F.sum("tokens").over(across), F.lit(0)).alias("part_start")))
-    starts = (files.select("part", "segment", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)).alias("segment_start"))
-              .join(parts, "part"))
+    # Stored, so that Spark knows how small it is and need not shuffle the ids to join it.
+    starts = stored(files.select("part", "segment",
+                                 F.coalesce(F.sum("n_tokens").over(within), F.lit(0)).alias("segment_start"))
+                    .join(parts, "part"))
 
     def decode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
