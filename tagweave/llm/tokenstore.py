@@ -20,24 +20,28 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tagweave.llm.tables import read_corpus_table, stored
-from tagweave.llm.words import WordNumbers, batches, number_words, spread
+from tagweave.llm.words import WordNumbers, batches, spread
 from tagweave.session import checkpoint_dir
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-SEGMENT_TOKENS, BLOCK_TOKENS = 1 << 21, 1 << 16
+SEGMENT_TOKENS, BLOCK_TOKENS = 1 << 20, 1 << 16
 _LANES, _CHECKPOINT_STEPS = 64, 512
 _LOWEST_STATE = 1 << 31
-REMEMBERED_WORDS = 1_000_000
+#: Distinct words whose tokens a task remembers; beyond it, it starts anew.
+REMEMBERED_WORDS = 500_000
 
 
 def _share_out(counts: np.ndarray) -> tuple[np.ndarray, int]:
@@ -147,9 +151,11 @@ class WordTokenizer:
     """
 
     #: Letters, then signs that no pattern joins to letters before them: two words to the library.
-    _LETTERS_AND_SIGNS = re.compile(rb"([a-z]+)([!-&(-/:;=?@\[-`{}~][!-/:;=?@\[-`{}~]*)")
+    _LETTERS_AND_SIGNS = re.compile(r"([a-z]+)([!-&(-/:;=?@\[-`{}~][!-/:;=?@\[-`{}~]*)")
 
     def __init__(self, path: str):
+        # Spark runs a task on every core, so threads of the tokenizers library would only wait for one.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         apart = [i for word in ("it", "is", ".", "so") for i in self._encode([word])[0]]
         self._by_word = self._encode([" It IS\n.  sO "])[0] == apart == self._encode(["it is. so"])[0]
@@ -159,19 +165,21 @@ class WordTokenizer:
         return [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
-        self._numbers, self._parts = WordNumbers(), {}
+        self._numbers = WordNumbers()
         self._ids, self._starts, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
+    def _encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
         cut = [found.groups() if (found := self._LETTERS_AND_SIGNS.fullmatch(word)) else (word,) for word in words]
-        new = list({part: None for parts in cut for part in parts if part not in self._parts})
+        # Tuples of numbers, unlike lists, are nothing that the garbage collector has to visit.
+        tokens = dict.fromkeys(chain.from_iterable(cut))
+        others = [part for part in tokens if not (part.isascii() and part.isalpha())]
+        tokens.update(zip(others, map(tuple, self._encode(others))))
         # Plain letters pass normalising and splitting unchanged, so the model alone is asked for them.
-        letters = [part for part in new if part.isalpha()]
-        model = self._tokenizer.model
-        self._parts.update((part, [token.id for token in model.tokenize(part.decode())]) for part in letters)
-        others = [part for part in new if not part.isalpha()]
-        self._parts.update(zip(others, self._encode([part.decode() for part in others])))
-        return [[i for part in parts for i in self._parts[part]] for parts in cut]
+        tokenize = self._tokenizer.model.tokenize
+        for part, ids in tokens.items():
+            if ids is None:
+                tokens[part] = tuple([token.id for token in tokenize(part)])
+        return [tokens[parts[0]] if len(parts) == 1 else tokens[parts[0]] + tokens[parts[1]] for parts in cut]
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Token ids of every text; none for a null text."""
@@ -181,16 +189,22 @@ class WordTokenizer:
                 continue
             if len(self._numbers) > REMEMBERED_WORDS:
                 self._forget()
+            lowered = pc.ascii_lower(pa.array([text or "" for text in texts[part]], pa.string()))
+            words = pc.ascii_split_whitespace(lowered)
+            coded = words.flatten().dictionary_encode()
             known = len(self._numbers)
-            numbers, rows = number_words(texts[part], lambda text: text.encode().lower().split(), self._numbers)
-            found = self._encode_words(list(numbers)[known:])
+            distinct = coded.dictionary.to_pylist()
+            numbers = np.fromiter(map(self._numbers.__getitem__, distinct), np.int64, len(distinct))
+            found = self._encode_words([word for word, i in zip(distinct, numbers.tolist()) if i >= known])
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
             self._lengths = np.concatenate([self._lengths, lengths])
-            new = np.fromiter((i for row in found for i in row), np.uint32, int(lengths.sum()))
+            new = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
             self._ids = np.concatenate([self._ids, new])
-            for row in rows:
-                yield self._ids[spread(self._starts[row], self._lengths[row])]
+            numbers = numbers[coded.indices.to_numpy()]
+            lengths = self._lengths[numbers]
+            ends = np.append(0, np.cumsum(lengths))[words.offsets.to_numpy()[1:]]
+            yield from np.split(self._ids[spread(self._starts[numbers], lengths)], ends[:-1])
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
