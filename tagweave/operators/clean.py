@@ -67,12 +67,12 @@ def latest_eligible(raw: DataFrame, min_listeners: int = MIN_LISTENERS) -> DataF
             .select("name_key", "w.*"))
 
 
-def finish_clean(winners: DataFrame) -> DataFrame:
-    """Parse the winners' tags, drop untagged non-seeds, add count and tier."""
+def finish_clean(winners: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Parse the winners' tags, drop untagged non-seeds, add count and tier; ``keep`` names further columns to return."""
     parsed = winners.withColumn("tags", parse_json_array("tags"))
     parsed = parsed.withColumn("tag_count", F.array_size("tags").cast("bigint"))
     kept = parsed.filter((F.col("source") == SEED_SOURCE) | (F.col("tag_count") > 0))
-    return kept.withColumn("popularity_tier", popularity_tier("listeners")).select(*CLEAN_COLUMNS)
+    return kept.withColumn("popularity_tier", popularity_tier("listeners")).select(*(keep or []), *CLEAN_COLUMNS)
 
 
 def clean_artists(raw: DataFrame, min_listeners: int = MIN_LISTENERS) -> DataFrame:

@@ -9,13 +9,14 @@ expected) becomes NULL while the other fields survive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagweave.functions import (PY_WHITESPACE, clean_bio, is_whole_json, long_or_zero, lower_key,
                                 normalize_tag_names, strip_ws)
 from tagweave.operators.sqltext import sql_lower
-from tagweave.schemas import (ARTIST_INFO_BODY, CHART_ARTISTS_BODY, TAG_ARTISTS_BODY,
+from tagweave.schemas import (ARTIST_INFO_BODY, CHART_ARTISTS_BODY, CHART_ENTRY, NAMED_ENTRY, TAG_ARTISTS_BODY,
                               TOP_TAGS_BODY)
 
 MAX_ATTEMPTS = 4
@@ -116,6 +117,11 @@ def _usable_of(usable: DataFrame, method: str) -> DataFrame:
     return usable.filter((F.col("method") == method) & F.col("usable"))
 
 
+def _entries(texts: Column, schema: T.StructType) -> Column:
+    """List entries, each parsed by itself, so that one bad entry does not spoil its list."""
+    return F.transform(texts, lambda text: F.from_json(text, schema))
+
+
 def parse_artist_info(usable: DataFrame) -> DataFrame:
     """One typed profile per usable ``artist.getInfo`` answer."""
     a = F.col("p.artist")
@@ -128,7 +134,7 @@ def parse_artist_info(usable: DataFrame) -> DataFrame:
         F.coalesce(a["mbid"], F.lit("")).alias("mbid"),
         long_or_zero(a["stats"]["listeners"]).alias("listeners"),
         long_or_zero(a["stats"]["playcount"]).alias("playcount"),
-        normalize_tag_names(a["tags"]["tag"]).alias("tags"),
+        normalize_tag_names(_entries(a["tags"]["tag"], NAMED_ENTRY)).alias("tags"),
         clean_bio(a["bio"]["summary"]).alias("bio_summary"))
 
 
@@ -139,7 +145,7 @@ def seed_tags(usable: DataFrame, pages: int = TOP_TAGS_PAGES) -> DataFrame:
     """
     entries = (_usable_of(usable, TOP_TAGS).filter(F.col("page") <= pages)
                .select("run_id", "page", F.posexplode(
-                   F.from_json("body", TOP_TAGS_BODY)["toptags"]["tag"]).alias("pos", "t"))
+                   _entries(F.from_json("body", TOP_TAGS_BODY)["toptags"]["tag"], NAMED_ENTRY)).alias("pos", "t"))
                .select("run_id", "page", "pos",
                        F.lower(strip_ws(F.coalesce(F.col("t.name"), F.lit("")))).alias("tag"))
                .filter(F.col("tag") != ""))
@@ -153,7 +159,7 @@ def seed_artists(usable: DataFrame, pages: int = CHART_PAGES,
     """Chart seed snapshot rows of each run, first occurrence per lower-cased name."""
     entries = (_usable_of(usable, CHART_ARTISTS).filter(F.col("page") <= pages)
                .select("run_id", "page", F.posexplode(
-                   F.from_json("body", CHART_ARTISTS_BODY)["artists"]["artist"])
+                   _entries(F.from_json("body", CHART_ARTISTS_BODY)["artists"]["artist"], CHART_ENTRY))
                    .alias("pos", "a"))
                .select("run_id", "page", "pos",
                        strip_ws(F.coalesce(F.col("a.name"), F.lit(""))).alias("artist_name"),
@@ -177,7 +183,7 @@ def tag_artist_edges(usable: DataFrame, width: int = ARTISTS_PER_TAG) -> DataFra
     """Ranked tag -> artist edges, limited to the first ``width`` entries of each list."""
     return (_usable_of(usable, TAG_ARTISTS)
             .select("run_id", F.col("request_key").alias("tag"), F.posexplode(
-                F.from_json("body", TAG_ARTISTS_BODY)["topartists"]["artist"]).alias("pos", "a"))
+                _entries(F.from_json("body", TAG_ARTISTS_BODY)["topartists"]["artist"], NAMED_ENTRY)).alias("pos", "a"))
             .select("run_id", "tag", (F.col("pos") + 1).cast("int").alias("rank"),
                     strip_ws(F.coalesce(F.col("a.name"), F.lit(""))).alias("artist_name"))
             .filter((F.col("rank") <= width) & (F.col("artist_name") != "")))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagweave.operators import catalog, clean, embeddings, graph, quality, refresh, runs
+from tagweave.operators import (catalog, clean, embeddings, graph, history, identity, quality,
+                                refresh, runs)
 from tagweave.operators import responses as resp
 from tagweave.schemas import ARTIST_EMBEDDINGS, CLEAN_ARTISTS, TAG_CO_OCCURRENCE
 from tagweave.session import checkpoint_dir, resolve_now, table_root
-from tagweave.sources import append_rows, publish_version, read_current, read_table
+from tagweave.sources import append_rows, publish_version, read_appended, read_current, read_table
 
 CLEAN_TABLE = "artists_clean"
 PAIR_TABLE = "tag_co_occurrence"
@@ -371,3 +372,40 @@ def tag_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artists first observed in each run."""
     return catalog.catalogue_growth(_raw(spark, data_dir))
+
+
+# -- the past, rebuilt from the log -------------------------------------------
+
+def artist_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History of the clean table, to read it as of any past run."""
+    return history.artist_versions(_raw(spark, data_dir))
+
+
+def metric_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics after every past run; those not stored yet are appended to the metric results."""
+    root = table_root(spark)
+    path = publish_version(history.metric_history(_raw(spark, data_dir)), root, "metric_history")
+    measured = spark.read.schema(quality.METRIC_ROW).parquet(path)
+    key = ["metric_name", "table_name", "measurement_time"]
+    stored = (read_appended(spark, root, METRIC_TABLE, quality.METRIC_ROW).select(*key)
+              .unionByName(read_table(spark, data_dir, "metric_results").select(*key)))
+    append_rows(measured.join(stored, key, "left_anti").select(*measured.columns), root, METRIC_TABLE)
+    return measured
+
+
+def backfill_embeddings_job(spark: SparkSession, data_dir: str, encoder=None) -> DataFrame:
+    """Rebuild the embedding table from the log as all weekly merges would have left it, and publish it."""
+    rebuilt = history.replay_embedding_merges(_raw(spark, data_dir), encoder)
+    return spark.read.parquet(publish_version(rebuilt, table_root(spark), EMBEDDING_TABLE))
+
+
+def resolve_artists_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings that belong to one artist, to find duplicates that the clean table keeps."""
+    checkpoint_dir(spark)
+    return identity.resolve_artists(_raw(spark, data_dir), resp.name_corrections(_profiles(spark, data_dir)))
+
+
+def suggest_tags_job(spark: SparkSession, data_dir: str, min_votes: int = identity.MIN_VOTES) -> DataFrame:
+    """Genre tags for untagged clean artists, from the artists with the most similar bios."""
+    checkpoint_dir(spark)
+    return identity.suggest_tags(_clean(spark, data_dir), embeddings.similar_artists(_stored(spark, data_dir)), min_votes)

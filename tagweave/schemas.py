@@ -90,8 +90,9 @@ TABLES = {
     "metric_results": METRIC_RESULTS,
 }
 
-# Payload fields read from landed API bodies. Counts arrive as text.
-_NAMED = T.StructType([T.StructField("name", T.StringType())])
+# Payload fields read from landed API bodies. Counts arrive as text. Lists are read as
+# the texts of their entries, which are parsed one by one.
+NAMED_ENTRY = T.StructType([T.StructField("name", T.StringType())])
 
 ARTIST_INFO_BODY = T.StructType([
     T.StructField("artist", T.StructType([
@@ -102,7 +103,7 @@ ARTIST_INFO_BODY = T.StructType([
             T.StructField("playcount", T.StringType()),
         ])),
         T.StructField("tags", T.StructType([
-            T.StructField("tag", T.ArrayType(_NAMED)),
+            T.StructField("tag", T.ArrayType(T.StringType())),
         ])),
         T.StructField("bio", T.StructType([
             T.StructField("summary", T.StringType()),
@@ -112,23 +113,25 @@ ARTIST_INFO_BODY = T.StructType([
 
 TOP_TAGS_BODY = T.StructType([
     T.StructField("toptags", T.StructType([
-        T.StructField("tag", T.ArrayType(_NAMED)),
+        T.StructField("tag", T.ArrayType(T.StringType())),
     ])),
 ])
 
+CHART_ENTRY = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("mbid", T.StringType()),
+    T.StructField("listeners", T.StringType()),
+    T.StructField("playcount", T.StringType()),
+])
+
 CHART_ARTISTS_BODY = T.StructType([
     T.StructField("artists", T.StructType([
-        T.StructField("artist", T.ArrayType(T.StructType([
-            T.StructField("name", T.StringType()),
-            T.StructField("mbid", T.StringType()),
-            T.StructField("listeners", T.StringType()),
-            T.StructField("playcount", T.StringType()),
-        ]))),
+        T.StructField("artist", T.ArrayType(T.StringType())),
     ])),
 ])
 
 TAG_ARTISTS_BODY = T.StructType([
     T.StructField("topartists", T.StructType([
-        T.StructField("artist", T.ArrayType(_NAMED)),
+        T.StructField("artist", T.ArrayType(T.StringType())),
     ])),
 ])

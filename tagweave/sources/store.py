@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +78,16 @@ def append_rows(df: DataFrame, root: str, table: str) -> str:
     return path
 
 
+def read_appended(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    """All rows that :func:`append_rows` added to ``table``; none before the first."""
+    try:
+        return spark.read.schema(schema).parquet(_table_dir(root, table)).select(*schema.names)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_batch_output(df: DataFrame, root: str, table: str, batch_id: int) -> str:
     """Write one micro-batch's output under its batch id, replacing a replay."""
     path = f"{_table_dir(root, table)}/batch_id={batch_id:012d}"
