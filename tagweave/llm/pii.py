@@ -3,12 +3,15 @@
 Mail addresses, phone and card numbers, IP addresses, secrets and titled names are found by
 pattern. A surrogate is derived from the entity with a key: the same entity gets the
 same surrogate in every document, in the same format, case and script, and for names of
-the same gender as the title. Surrogates of all entities are compared, and whoever would
-share one, or get what is another's real data, is derived again.
+the same gender as the title. A name is replaced word by word, so that a surname alone and
+with first names stays recognisable as one. Surrogates of all entities are compared, and
+whoever would share one, or get what is another's real data, is derived again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +20,27 @@ from tagweave.llm.tables import read_corpus_table, stored
 #: Titles that tell a name's gender.
 MALE_TITLES = ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа")
+_TITLES = "|".join(MALE_TITLES + FEMALE_TITLES)
+#: A title with the degrees after it, which stay.
+_TITLE = rf"(?:{_TITLES})(?:\.\h*|\h+)(?:(?:Dr|Prof|Rev|Hon|Ing|Dipl)(?:\.[\h-]*|\h+))*"
+_PARTICLES = r"(?:(?:v[ao]n(?:\h+de[nrm]?)?|de(?:\h+l[ao]s?)?|del|della|d[aiou]|dos|bin|ibn|te[nr]|zu|y)\h+|[ae]l[\h-])*"
+#: Letters with inner capitals and apostrophes, but without the ending of a genitive.
+_LETTERS = r"(?:\p{L}['’](?=\p{L}{2}))?\p{L}[\p{L}\p{M}]*+(?:['’]\p{Lu}[\p{L}\p{M}]++)*+"
+_CAPITAL = r"(?=(?:\p{Ll}['’])?\p{Lu})"
+_NAME_WORD = rf"(?!(?:{_TITLES})(?:\.|\h)\h*\p{{Lu}}){_CAPITAL}{_LETTERS}(?:[-‐‑]{_LETTERS})*+"
+_INITIAL_DOT = r"(?<=(?<!\p{L})\p{Lu})\."
+_NAME = rf"{_PARTICLES}{_NAME_WORD}(?:(?:\h+|{_INITIAL_DOT}[\h-]*){_PARTICLES}{_NAME_WORD})*"
+#: What is replaced in a name without its title: capitalised words, and those after a hyphen.
+_REPLACED = rf"(?<![\p{{L}}\p{{M}}'’])(?:{_CAPITAL}|(?<=[-‐‑])){_LETTERS}"
+#: A word of a name as it is compared with others.
+_PLAIN_WORD = r"^[\p{L}\p{M}&&[^\p{Lu}]]+$"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9_%+-])[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "phone": r"\+\d{1,3}[ .-]?(?:\(?\d{2,4}\)?(?:[ .-]?\d{3,4}){2}|\d(?:[ .-]?\d{2}){4})(?!\d)",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{24,}(?![0-9A-Za-z])",
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? \p{{Lu}}\p{{Ll}}+",
+    "name": rf"(?<!\p{{L}}){_TITLE}{_NAME}",
 }
 ANY = "|".join(PATTERNS.values())
 MAX_ROUNDS = 50
@@ -31,7 +48,23 @@ MAX_ROUNDS = 50
 
 def _kind(entity: Column) -> Column:
     kinds = [F.when(entity.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items()]
-    return F.coalesce(*kinds, F.lit("secret"))
+    return F.coalesce(*kinds, F.when(entity.rlike(_PLAIN_WORD), "name"), F.lit("secret"))
+
+
+def _plain_word(word: Column) -> Column:
+    return F.lower(F.regexp_replace(word, "['’]", ""))
+
+
+def identities(entity: Column) -> Column:
+    """Who or what an entity means, however it is spelt: the words of a name, or else one string."""
+    words = F.regexp_extract_all(F.regexp_replace(entity, f"^{_TITLE}", ""), F.lit(_REPLACED), F.lit(0))
+    return F.when(_kind(entity) == "name", F.transform(words, _plain_word)).otherwise(F.array(F.lower(entity)))
+
+
+def _refilled(text: Column, pattern: str, new: Column) -> Column:
+    """``text`` with its matches of ``pattern`` replaced by the items of ``new``, one after the other."""
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), new, lambda before, item: F.concat(
+        before, F.coalesce(item, F.lit("")))), "")
 
 
 def _draw(digest: Column, i: Column | int, letters: str) -> Column:
@@ -41,12 +74,29 @@ def _draw(digest: Column, i: Column | int, letters: str) -> Column:
     return F.substr(F.lit(letters), (number - 1) % len(letters) + 1, F.lit(1))
 
 
-def surrogate(entity: Column, attempt: Column, key: str) -> Column:
-    """The surrogate of an entity; another one for each ``attempt``.
+def _name_word(word: Column, attempt: Column, key: str, female: Column) -> Column:
+    digest = _digest(_plain_word(word), attempt, key)
+    spelt = lambda first, vowels, rest, end: F.concat(
+        _draw(digest, 0, first), _draw(digest, 1, vowels),
+        *[_draw(digest, i, rest if i % 2 == 0 else vowels) for i in range(2, 8)], end)
+    new = F.when(word.rlike(r"\p{IsCyrillic}$"), spelt("БВГДЗКЛМНПРСТФ", "аеиоу", "бвгдзклмнпрст", F.when(
+        female, "на").otherwise("н"))).otherwise(spelt("BCDFGHJKLMNPRSTV", "aeiou", "bcdfglmnprstvz", F.when(
+            female, "na").otherwise("n")))
+    return F.when(word.rlike(r"^\p{Lu}['’\p{Lu}]+$"), F.upper(new)).otherwise(new)
+
+
+def _digest(identity: Column, attempt: Column, key: str) -> Column:
+    return F.sha2(F.concat_ws("\x00", F.lit(key), attempt.cast("string"), identity), 256)
+
+
+def surrogate(entity: Column, attempt: Column | Callable[[Column], Column], key: str) -> Column:
+    """The surrogate of an entity; another one for each ``attempt``, which may depend on the identity.
 
-    Case does not count for who is meant, but is kept character by character.
+    Case does not count for who is meant, but is kept: character by character, or in
+    names word by word. An initial becomes a whole word, as there are too few letters.
     """
-    digest = F.sha2(F.concat_ws("\x00", F.lit(key), attempt.cast("string"), F.lower(entity)), 256)
+    attempt_of = (lambda identity: attempt) if isinstance(attempt, Column) else attempt
+    digest = _digest(F.lower(entity), attempt_of(F.lower(entity)), key)
 
     def like(letters: str) -> Column:
         return F.array_join(F.transform(F.split(entity, ""), lambda c, i: (
@@ -55,14 +105,13 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
             .when(c.rlike("[A-Z]"), _draw(digest, i, letters.upper())).otherwise(c))), "")
 
     octet = lambda i: F.conv(F.substr(digest, F.lit(i), F.lit(2)), 16, 10)
-    title = F.regexp_extract(entity, r"^(\p{L}+\.? )", 1)
+    title = F.regexp_extract(entity, f"^({_TITLE})", 1)
     female = F.regexp_extract(entity, r"^(\p{L}+)", 1).isin(*FEMALE_TITLES)
-    spelt = lambda first, vowels, rest, end: F.concat(
-        title, _draw(digest, 0, first), _draw(digest, 1, vowels),
-        *[_draw(digest, i, rest if i % 2 == 0 else vowels) for i in range(2, 8)], end)
-    name = F.when(entity.rlike(r"\p{IsCyrillic}$"), spelt("БВГДЗКЛМНПРСТФ", "аеиоу", "бвгдзклмнпрст", F.when(
-        female, "на").otherwise("н"))).otherwise(spelt("BCDFGHJKLMNPRSTV", "aeiou", "bcdfglmnprstvz", F.when(
-            female, "na").otherwise("n")))
+    words = F.regexp_replace(F.substr(entity, F.length(title) + 1), rf"{_INITIAL_DOT}\h*", " ")
+    new_words = F.transform(F.regexp_extract_all(words, F.lit(_REPLACED), F.lit(0)),
+                            lambda word: _name_word(word, attempt_of(_plain_word(word)), key, female))
+    name = (F.when(entity.rlike(_PLAIN_WORD), _name_word(entity, attempt_of(entity), key, F.lit(False)))
+            .otherwise(F.concat(title, _refilled(words, _REPLACED, new_words))))
     kind = _kind(entity)
     # The last part of a mail address says what it is an address of, and stays.
     ending = F.regexp_extract(entity, r"(\.[A-Za-z0-9-]+)$", 1)
@@ -75,15 +124,17 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
 def derive_again(entities: DataFrame, key: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``entity`` and ``attempt`` of the entities that need more than the first surrogate.
 
-    ``entities`` has each entity once, in lower case except for names' initials. Of
-    several with one surrogate the first keeps it.
+    ``entities`` has each entity once, as ``identities`` gives it. Of several with one
+    surrogate the first keeps it.
     """
     tried = entities.withColumn("attempt", F.lit(0))
     for _ in range(max_rounds):
         tried = stored(tried.withColumn("given", surrogate(F.col("entity"), F.col("attempt"), key)))
         taken = (tried.groupBy(F.lower("given").alias("taken")).agg(F.count(F.lit(1)).alias("n"), F.min("entity").alias("first"))
                  .where("n > 1").select("taken", "first"))
-        real = tried.select(F.lower("entity").alias("taken"), F.lit(None).cast("string").alias("first"))
+        # Surrogates of names are compared in their male form; the female one has a letter more.
+        male = F.regexp_replace(F.lower("entity"), r"^([\p{L}\p{M}]+[nн])[aа]$", "$1")
+        real = tried.select(F.explode(F.array(F.lower("entity"), male)).alias("taken"), F.lit(None).cast("string").alias("first"))
         real = real.join(tried.select(F.lower("given").alias("taken")).distinct(), "taken", "left_semi")
         clashes = stored(taken.unionByName(real).groupBy("taken").agg(
             F.when(F.count("*") == F.count("first"), F.min("first")).alias("first")))
@@ -102,9 +153,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     real data of another. Whoever has ``key`` can test a guess, so keep it secret.
     """
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    hits = stored(docs.select("doc_id", F.explode_outer(F.array_distinct(found)).alias("entity")).where("entity IS NOT NULL")
-                  .select("doc_id", F.when(_kind(F.col("entity")) == "name", F.col("entity"))
-                          .otherwise(F.lower("entity")).alias("entity")))
+    meant = F.array_distinct(F.flatten(F.transform(F.array_distinct(found), identities)))
+    hits = stored(docs.select("doc_id", F.explode_outer(meant).alias("entity")).where("entity IS NOT NULL"))
     again = derive_again(hits.select("entity").distinct(), key)
     # Few documents, if any, hold an entity whose first surrogate was taken.
     attempts = stored(hits.join(again, "entity").distinct().groupBy("doc_id").agg(
@@ -112,8 +162,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .withColumnRenamed("doc_id", "_doc_id"))
 
     def new(entity: Column) -> Column:
-        known = F.coalesce(F.try_element_at("_attempts", entity), F.try_element_at("_attempts", F.lower(entity)), F.lit(0))
-        return surrogate(entity, known, key)
+        return surrogate(entity, lambda identity: F.coalesce(F.try_element_at("_attempts", identity), F.lit(0)), key)
 
     between = F.split("text", ANY, -1)
     text = F.concat(F.array_join(F.zip_with(F.transform(found, new), F.slice(between, F.lit(1), F.size(found)),

@@ -55,6 +55,26 @@ def test_surrogates_keep_kind_coreference_and_everything_else(spark):
     assert replace_personal_data(docs.limit(0), "secret").count() == 0
 
 
+def test_names_are_replaced_whole(spark):
+    # Made-up people. What is to stay in clear stands around the braces.
+    texts = ["Mr {John} {Smith} left", "Mrs {Smith}-{Jones}, too", "Mr. {McDonald}'s farm", "Mr {O'Brien} and Sir {O’Brien}", "Herr Dr. {Maier} kam",
+             "Señora de la {Cruz} y", "Mr {SMITH} (Mr {J}. {R}. {Smith}).", "Monsieur {Jean}-{luc} {d'Arc}", "Mr and Mrs {Smith}. The end",
+             "Madame {Élodie} {D'Angelo} Mr {Smith}", "Госпожа {Анна} {Иванова} здесь", "Dear Sir, The Miss of it",
+             "Herr der Ringe", "weil Herr {Maier} das Haus sah", "Herr von der {Heide}", "Sr. al-{Rashid}"]
+    docs = spark.createDataFrame([(i, re.sub("[{}]", "", t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = [r.text for r in replace_personal_data(docs, "secret").orderBy("doc_id").collect()]
+    given = {}
+    for text, new in zip(texts, got):
+        parts = re.split(r"\{(.*?)\}", re.sub(r"\{(\w)\}\.", r"{\1}", text))
+        found = re.fullmatch(r"(\w+)".join(map(re.escape, parts[::2])), new)
+        assert found, (text, new)
+        for old, word in zip(parts[1::2], found.groups()):
+            assert word.lower() != old.lower() and word.isupper() == (old == "SMITH")
+            stem = re.sub("[aа]$", "", word.lower())
+            assert given.setdefault(old.lower().replace("’", "'"), stem) == stem
+    assert len(set(given.values())) == len(given)
+
+
 def test_clashing_surrogates_are_derived_again(spark):
     # 300 names with one digit each share ten possible surrogates at first unless letters differ too.
     rows = [(f"{i:03d}@a{i % 10}.com",) for i in range(900)]
