@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates of the same kind.
 
 Mail addresses, phone and card numbers, IP addresses, secrets and titled names are found by
-pattern. A surrogate is derived from the entity with a key: the same entity gets the
+pattern. Phone numbers without a country code need the grouping of one, and secrets other than
+hexadecimal ones a word such as key or password before them, so that plain numbers and words stay. A surrogate is derived from the entity with a key: the same entity gets the
 same surrogate in every document, in the same format, case and script, and for names of
 the same gender as the title. A name is replaced word by word, so that a surname alone and
 with first names stays recognisable as one. Surrogates of all entities are compared, and
@@ -34,15 +35,24 @@ _NAME = rf"{_PARTICLES}{_NAME_WORD}(?:(?:\h+|{_INITIAL_DOT}[\h-]*){_PARTICLES}{_
 _REPLACED = rf"(?<![\p{{L}}\p{{M}}'’])(?:{_CAPITAL}|(?<=[-‐‑])){_LETTERS}"
 #: A word of a name as it is compared with others.
 _PLAIN_WORD = r"^[\p{L}\p{M}&&[^\p{Lu}]]+$"
+#: Phone numbers as they are written within a country: with an area code in brackets, in groups of 3, 3 and 4, or from a zero on.
+_NATIONAL = (r"(?:(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\(0\d{1,4}\)[ -]?\d{3,4}[ -]?\d{3,5}"
+             r"|0[1-9](?:[ .-]\d{2}){4}|0[1-9] \d{4} \d{4}|0[1-9]\d{1,3}[ /-]\d{3,4}[ -]?\d{3,5})(?![ .,/-]?\d)")
+_SECRET_WORD = r"(?i:key|token|secret|password|passwd|passphrase|passwort|pwd|bearer)"
+#: Tokens of letters and digits, or of letters that change case often: from 8 characters after a sign, else from 16.
+_TOKEN = (r"(?<![A-Za-z0-9+/_-])(?=[!-~]{8})(?=[!-~]*[A-Za-z])(?=[!-~]*\d|(?:[A-Z]*[a-z]+[A-Z]+){4})"
+          rf"(?:(?<={_SECRET_WORD}[\"'`]?\s{{0,3}}[:=]{{1,2}}\s{{0,3}}[\"'`]?)|(?=[!-~]{{16}})(?<={_SECRET_WORD}\s{{1,3}}(?:is\s)?[\"'`]?))"
+          r"[A-Za-z0-9+/_.~!@#$%^*=-]{7,}(?<![.!])")
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9_%+-])[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(?\d{2,4}\)?(?:[ .-]?\d{3,4}){2}|\d(?:[ .-]?\d{2}){4})(?!\d)",
+    "phone": r"(?:\+|(?<![\d.,+-])00(?=[1-9]))\d{1,3}[ .-]?(?:\(0\) ?)?(?:\(?\d{2,4}\)?(?:[ .-]?\d{3,4}){2}|\d(?:[ .-]?\d{2}){4})(?!\d)"
+             rf"|(?<![\w+])(?<!\d[.,/-]){_NATIONAL}",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{24,}(?![0-9A-Za-z])",
     "name": rf"(?<!\p{{L}}){_TITLE}{_NAME}",
 }
-ANY = "|".join(PATTERNS.values())
+ANY = "|".join([_TOKEN, *PATTERNS.values()])
 MAX_ROUNDS = 50
 
 

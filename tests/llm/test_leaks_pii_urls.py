@@ -75,6 +75,25 @@ def test_names_are_replaced_whole(spark):
     assert len(set(given.values())) == len(given)
 
 
+def test_national_phone_numbers_and_named_secrets_are_replaced(spark):
+    # Made-up numbers and secrets.
+    private = ["(555) 010-7788", "555-010-7788", "555.010.7788", "1-555-010-7788", "0044 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958",
+               "030/1234567", "(030) 1234567", "01 23 45 67 89", "token = q7Zp+Lk3/9vXw2RtYb8=", "API_KEY: 'sk-Ab12cd34Ef56'",
+               "password is Tr0ub4dor-and-3xyz", "Bearer eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIx", "secret=hunter2hunter2"]
+    plain = ["12 of 1999, 3.14159 and 1,234,567.89", "2024-01-15 10:20:30, 15.01.2024, 1990-1995", "ISBN 978-3-16-148410-0 or 0306406152",
+             "100 000 000 people, 555 010 77", "the key features of tokens", "key = value; token: identifier", "v1.2.3 a1b2c3d4e5f6g7h8i9",
+             "password is required for administrators", "order 5550107788, 08/2024-09/2025"]
+    docs = spark.createDataFrame([(i, f"call {t}, now.") for i, t in enumerate(private + plain)], "doc_id bigint, text string")
+    got = [r.text[5:-6] for r in replace_personal_data(docs, "secret").orderBy("doc_id").collect()]
+    assert got[len(private):] == plain
+    for old, new in zip(private, got):
+        start = re.match(r"(?:[A-Za-z_]+(?: is)?[ =:']+)?", old)[0]
+        assert new.startswith(start) and re.sub(r"\w", "x", new) == re.sub(r"\w", "x", old)
+        old, new = old[len(start):], new[len(start):]
+        assert not set(re.findall(r"\w{4,}", old)) & set(re.findall(r"\w{4,}", new)), (old, new)
+        assert old != new
+
+
 def test_clashing_surrogates_are_derived_again(spark):
     # 300 names with one digit each share ten possible surrogates at first unless letters differ too.
     rows = [(f"{i:03d}@a{i % 10}.com",) for i in range(900)]
