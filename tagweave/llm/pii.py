@@ -43,6 +43,8 @@ _SECRET_WORD = r"(?i:key|token|secret|password|passwd|passphrase|passwort|pwd|be
 _TOKEN = (r"(?<![A-Za-z0-9+/_-])(?=[!-~]{8})(?=[!-~]*[A-Za-z])(?=[!-~]*\d|(?:[A-Z]*[a-z]+[A-Z]+){4})"
           rf"(?:(?<={_SECRET_WORD}[\"'`]?\s{{0,3}}[:=]{{1,2}}\s{{0,3}}[\"'`]?)|(?=[!-~]{{16}})(?<={_SECRET_WORD}\s{{1,3}}(?:is\s)?[\"'`]?))"
           r"[A-Za-z0-9+/_.~!@#$%^*=-]{7,}(?<![.!])")
+#: Digits that tell one number from another: not the 00 of a country code, nor the (0) after it.
+_DIGIT = r"(?!^00[1-9])(?<!^0(?=0[1-9]))(?!(?<=\()0\))[0-9]"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9_%+-])[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "phone": r"(?:\+|(?<![\d.,+-])00(?=[1-9]))\d{1,3}[ .-]?(?:\(0\) ?)?(?:\(?\d{2,4}\)?(?:[ .-]?\d{3,4}){2}|\d(?:[ .-]?\d{2}){4})(?!\d)"
@@ -58,17 +60,25 @@ MAX_ROUNDS = 50
 
 def _kind(entity: Column) -> Column:
     kinds = [F.when(entity.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items()]
-    return F.coalesce(*kinds, F.when(entity.rlike(_PLAIN_WORD), "name"), F.lit("secret"))
+    return F.coalesce(*kinds, F.when(entity.rlike(_PLAIN_WORD), "name"), F.when(entity.rlike("^[0-9]+$"), "phone"), F.lit("secret"))
 
 
 def _plain_word(word: Column) -> Column:
     return F.lower(F.regexp_replace(word, "['’]", ""))
 
 
+def _identity(entity: Column, kind: Column) -> Column:
+    """What an entity other than a name means: the digits of a number, or else the text in lower case where case does not count."""
+    digits = F.array_join(F.regexp_extract_all(entity, F.lit(_DIGIT), F.lit(0)), "")
+    return (F.when(kind.isin("phone", "card"), digits)
+            .when((kind == "secret") & ~entity.rlike("^[0-9A-Fa-f]+$"), entity).otherwise(F.lower(entity)))
+
+
 def identities(entity: Column) -> Column:
     """Who or what an entity means, however it is spelt: the words of a name, or else one string."""
+    kind = _kind(entity)
     words = F.regexp_extract_all(F.regexp_replace(entity, f"^{_TITLE}", ""), F.lit(_REPLACED), F.lit(0))
-    return F.when(_kind(entity) == "name", F.transform(words, _plain_word)).otherwise(F.array(F.lower(entity)))
+    return F.when(kind == "name", F.transform(words, _plain_word)).otherwise(F.array(_identity(entity, kind)))
 
 
 def _refilled(text: Column, pattern: str, new: Column) -> Column:
@@ -102,11 +112,13 @@ def _digest(identity: Column, attempt: Column, key: str) -> Column:
 def surrogate(entity: Column, attempt: Column | Callable[[Column], Column], key: str) -> Column:
     """The surrogate of an entity; another one for each ``attempt``, which may depend on the identity.
 
-    Case does not count for who is meant, but is kept: character by character, or in
-    names word by word. An initial becomes a whole word, as there are too few letters.
+    Title, signs and case do not count for who is meant, but are kept: case character by
+    character, or in names word by word. An initial becomes a whole word, as there are too few letters.
     """
     attempt_of = (lambda identity: attempt) if isinstance(attempt, Column) else attempt
-    digest = _digest(F.lower(entity), attempt_of(F.lower(entity)), key)
+    kind = _kind(entity)
+    identity = _identity(entity, kind)
+    digest = _digest(identity, attempt_of(identity), key)
 
     def like(letters: str) -> Column:
         return F.array_join(F.transform(F.split(entity, ""), lambda c, i: (
@@ -122,13 +134,14 @@ def surrogate(entity: Column, attempt: Column | Callable[[Column], Column], key:
                             lambda word: _name_word(word, attempt_of(_plain_word(word)), key, female))
     name = (F.when(entity.rlike(_PLAIN_WORD), _name_word(entity, attempt_of(entity), key, F.lit(False)))
             .otherwise(F.concat(title, _refilled(words, _REPLACED, new_words))))
-    kind = _kind(entity)
+    number = _refilled(entity, _DIGIT, F.transform(F.regexp_extract_all(entity, F.lit(_DIGIT), F.lit(0)),
+                                                   lambda _, i: _draw(digest, i, "0123456789")))
     # The last part of a mail address says what it is an address of, and stays.
     ending = F.regexp_extract(entity, r"(\.[A-Za-z0-9-]+)$", 1)
     mail = F.concat(F.substr(like("abcdefghijklmnop"), F.lit(1), F.length(entity) - F.length(ending)), ending)
-    return (F.when(kind == "email", mail).when(kind == "name", name).when(kind == "secret", like("abcdef"))
+    return (F.when(kind == "email", mail).when(kind == "name", name).when(kind.isin("phone", "card"), number)
             .when(kind == "ip", F.concat_ws(".", F.lit("10"), octet(1), octet(3), octet(5)))
-            .otherwise(like("abcdefghijklmnop")))
+            .otherwise(like("abcdef")))
 
 
 def derive_again(entities: DataFrame, key: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:

@@ -94,6 +94,18 @@ def test_national_phone_numbers_and_named_secrets_are_replaced(spark):
         assert old != new
 
 
+def test_spelling_does_not_change_who_is_meant(spark):
+    # Made-up numbers and names.
+    same = [("+1 (555) 010-7788", "+1-555-010-7788"), ("(555) 010-7799", "555.010.7799"), ("0044 20 7946 0958", "+44 (0)20 7946 0958"),
+            ("4111 1111 1111 1111", "4111111111111111"), ("Mr Smith", "Mr. Smith"), ("Herr O’Brien", "Mr O'Brien")]
+    docs = spark.createDataFrame([(i, "; ".join(pair)) for i, pair in enumerate(same)], "doc_id bigint, text string")
+    got = [r.text.split("; ") for r in replace_personal_data(docs, "secret").orderBy("doc_id").collect()]
+    plain = lambda x: re.sub(r"^00|\(0\)|^(Mr|Herr)\b|\W", "", x)
+    assert all(plain(a) == plain(b) for a, b in got) and len({plain(a) for a, _ in got}) == len(same)
+    shape = lambda x: re.sub(r"\d", "9", x)
+    assert [list(map(shape, pair)) for pair in got[:4]] == [list(map(shape, pair)) for pair in same[:4]]
+
+
 def test_clashing_surrogates_are_derived_again(spark):
     # 300 names with one digit each share ten possible surrogates at first unless letters differ too.
     rows = [(f"{i:03d}@a{i % 10}.com",) for i in range(900)]
