@@ -9,9 +9,10 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagweave.llm import bpe, decontaminate, language, pii, simhash
-from tagweave.llm.tables import read_corpus_table
+from tagweave.llm.tables import read_corpus_table, stored
 from tagweave.session import checkpoint_dir
 
 
@@ -21,9 +22,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: one with the smallest id, or without any if none has one.
+
+    Ids may repeat or be missing, so rows are told apart by a number that is stored with them.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    ranked = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    copies = (simhash.near_duplicates(rows.select(ranked.alias("doc_id"), "text"))
+              .where("doc_id._row <> component_id._row").select("doc_id._row"))
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

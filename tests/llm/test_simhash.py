@@ -4,6 +4,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from tagweave.llm.simhash import fingerprint, link_fingerprints, near_duplicates
 
 
@@ -72,3 +73,12 @@ def test_near_duplicates_of_odd_rows(spark):
         expected.append((doc_id, f"{bits[i]:016x}", min(ids)))
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    texts = {name: " ".join(f"{name}{i}" for i in range(50)) for name in "abcd"}
+    rows = [(1, "a"), (1, "a"), (2, "a"), (None, "b"), (None, "b"), (2, "c"), (None, "c"), (3, "c"), (3, "d")]
+    docs = spark.createDataFrame([(i, texts[name], name) for i, name in rows], "doc_id bigint, text string, name string")
+    kept = drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.name, r.doc_id) for r in kept.collect()) == [("a", 1), ("b", None), ("c", 2), ("d", 3)]
