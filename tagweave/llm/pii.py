@@ -56,6 +56,8 @@ PATTERNS = {
 }
 ANY = "|".join([_TOKEN, *PATTERNS.values()])
 MAX_ROUNDS = 50
+#: Attempts at an IP address in the private network 10.0.0.0/8, before the whole address space is used.
+PRIVATE_ATTEMPTS = 3
 
 
 def _kind(entity: Column) -> Column:
@@ -118,7 +120,8 @@ def surrogate(entity: Column, attempt: Column | Callable[[Column], Column], key:
     attempt_of = (lambda identity: attempt) if isinstance(attempt, Column) else attempt
     kind = _kind(entity)
     identity = _identity(entity, kind)
-    digest = _digest(identity, attempt_of(identity), key)
+    tried = attempt_of(identity)
+    digest = _digest(identity, tried, key)
 
     def like(letters: str) -> Column:
         return F.array_join(F.transform(F.split(entity, ""), lambda c, i: (
@@ -127,6 +130,7 @@ def surrogate(entity: Column, attempt: Column | Callable[[Column], Column], key:
             .when(c.rlike("[A-Z]"), _draw(digest, i, letters.upper())).otherwise(c))), "")
 
     octet = lambda i: F.conv(F.substr(digest, F.lit(i), F.lit(2)), 16, 10)
+    first_octet = F.when(tried < PRIVATE_ATTEMPTS, F.lit("10")).otherwise(octet(7))
     title = F.regexp_extract(entity, f"^({_TITLE})", 1)
     female = F.regexp_extract(entity, r"^(\p{L}+)", 1).isin(*FEMALE_TITLES)
     words = F.regexp_replace(F.substr(entity, F.length(title) + 1), rf"{_INITIAL_DOT}\h*", " ")
@@ -140,7 +144,7 @@ def surrogate(entity: Column, attempt: Column | Callable[[Column], Column], key:
     ending = F.regexp_extract(entity, r"(\.[A-Za-z0-9-]+)$", 1)
     mail = F.concat(F.substr(like("abcdefghijklmnop"), F.lit(1), F.length(entity) - F.length(ending)), ending)
     return (F.when(kind == "email", mail).when(kind == "name", name).when(kind.isin("phone", "card"), number)
-            .when(kind == "ip", F.concat_ws(".", F.lit("10"), octet(1), octet(3), octet(5)))
+            .when(kind == "ip", F.concat_ws(".", first_octet, octet(1), octet(3), octet(5)))
             .otherwise(like("abcdef")))
 
 

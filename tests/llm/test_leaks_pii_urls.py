@@ -118,6 +118,12 @@ def test_clashing_surrogates_are_derived_again(spark):
     assert len(set(given)) == 900 and not set(given) & {r[0] for r in rows}
 
 
+def test_addresses_leave_the_private_network_when_it_is_full(spark):
+    octets = F.split(surrogate(F.lit("192.168.7.21"), F.col("id").cast("int"), "k"), r"\.").cast("array<int>")
+    first = [r[0] for r in spark.range(400).select(octets.alias("x")).orderBy("id").select(F.col("x")[0]).collect()]
+    assert first[:3] == [10, 10, 10] and len(set(first)) > 150 and max(first) < 256
+
+
 def test_captures_are_judged_by_the_entries_of_their_time(spark):
     day = lambda n: dt.datetime(2025, 1, n)
     entries = spark.createDataFrame(
