@@ -234,16 +234,16 @@ def keep_identified(docs: DataFrame, field: LanguageField, min_score: float = MI
 def fit_on_documents(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageField:
     """Fit on at most ``per_language`` documents of each language that ``docs`` names in ``lang``.
 
-    Documents are chosen by a hash of their ids; without any labelled text every
-    prediction is ``und``.
+    Documents are chosen by a hash of their ids, and a repeated id counts once in a language,
+    with its first text in string order. Without any labelled text every prediction is ``und``.
     """
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where(F.col("lang").isNotNull()).select("doc_id", "lang")
+    chosen = (docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang").distinct()
               .withColumn("_rank", F.row_number().over(by_hash)).where(F.col("_rank") <= per_language)
-              .select(F.col("doc_id").alias("_id")).distinct())
+              .select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang")))
     rows = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-            .join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-            .select("doc_id", "text", "lang").toPandas().sort_values(["doc_id", "lang"]))
+            .join(F.broadcast(chosen), (F.col("doc_id") == F.col("_id")) & (F.col("lang") == F.col("_lang")))
+            .groupBy("doc_id", "lang").agg(F.min("text").alias("text")).toPandas().sort_values(["doc_id", "lang"]))
     return fit_language_field(rows["text"].tolist(), rows["lang"].tolist())
 
 

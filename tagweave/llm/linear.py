@@ -153,13 +153,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     """Texts and 0/1 labels of at most ``limit`` documents, chosen by a hash of their ids.
 
     Rows without a label are never chosen. Only ids are compared to choose;
-    the chosen ones, bounded by ``limit``, are broadcast to pick their texts.
+    the chosen ones, bounded by ``limit``, are broadcast to pick their texts. A repeated
+    id counts once, with its first text in string order.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-              .select(F.col("doc_id").alias("_id"), (F.col(label) > 0).cast("int").alias("_label"))
+              .select(F.col("doc_id").alias("_id"), (F.col(label) > 0).cast("int").alias("_label")).distinct()
               .orderBy(F.xxhash64("_id"), "_id", "_label").limit(limit))
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-            .select("doc_id", "text", "_label").toPandas().sort_values(["doc_id", "_label"]))
+            .groupBy("doc_id", "_label").agg(F.min("text").alias("text")).toPandas().sort_values(["doc_id", "_label"]))
     return rows["text"].tolist(), rows["_label"].to_numpy(int)
 
 

@@ -143,3 +143,14 @@ def test_segments_decode_to_their_ids_and_notice_damage(sizes):
         np.savez(damaged, **parts)
         with pytest.raises((ValueError, IndexError)):
             tokenstore.decode_segment(damaged.getvalue())
+
+
+def test_training_samples_take_a_repeated_id_once(spark, monkeypatch):
+    rows = [(1, f"copy {i:02d}", "en") for i in range(50)] + [(i, f"text {i}", "en") for i in range(2, 8)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, i % 2) for i, _, _ in rows], "doc_id bigint, toxic int")
+    expected = ["copy 00"] + [f"text {i}" for i in range(2, 8)]
+    texts, marks = linear.labelled_sample(docs, labels, "toxic", 7)
+    assert texts == expected and marks.tolist() == [1, 0, 1, 0, 1, 0, 1]
+    monkeypatch.setattr(language, "fit_language_field", lambda texts, langs: (texts, langs))
+    assert language.fit_on_documents(docs, 7) == (expected, ["en"] * 7)
