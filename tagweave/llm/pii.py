@@ -40,15 +40,15 @@ _NATIONAL = (r"(?:(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\(0\d{1,4
              r"|0[1-9](?:[ .-]\d{2}){4}|0[1-9] \d{4} \d{4}|0[1-9]\d{1,3}[ /-]\d{3,4}[ -]?\d{3,5})(?![ .,/-]?\d)")
 _SECRET_WORD = r"(?i:key|token|secret|password|passwd|passphrase|passwort|pwd|bearer)"
 #: Tokens of letters and digits, or of letters that change case often: from 8 characters after a sign, else from 16.
-_TOKEN = (r"(?<![A-Za-z0-9+/_-])(?=[!-~]{8})(?=[!-~]*[A-Za-z])(?=[!-~]*\d|(?:[A-Z]*[a-z]+[A-Z]+){4})"
+_TOKEN = (r"(?<![A-Za-z0-9+/_-])(?=[!-~]{8})(?=[!-~]*[A-Za-z])(?=[!-~]*\d|(?:[A-Z]*+[a-z]++(?=[A-Z])){4})"
           rf"(?:(?<={_SECRET_WORD}[\"'`]?\s{{0,3}}[:=]{{1,2}}\s{{0,3}}[\"'`]?)|(?=[!-~]{{16}})(?<={_SECRET_WORD}\s{{1,3}}(?:is\s)?[\"'`]?))"
           r"[A-Za-z0-9+/_.~!@#$%^*=-]{7,}(?<![.!])")
 #: Digits that tell one number from another: not the 00 of a country code, nor the (0) after it.
 _DIGIT = r"(?!^00[1-9])(?<!^0(?=0[1-9]))(?!(?<=\()0\))[0-9]"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9_%+-])[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "phone": r"(?:\+|(?<![\d.,+-])00(?=[1-9]))\d{1,3}[ .-]?(?:\(0\) ?)?(?:\(?\d{2,4}\)?(?:[ .-]?\d{3,4}){2}|\d(?:[ .-]?\d{2}){4})(?!\d)"
-             rf"|(?<![\w+])(?<!\d[.,/-]){_NATIONAL}",
+    "phone": r"(?:\+|(?=00[1-9])(?<![\d.,+-])00)\d{1,3}[ .-]?(?:\(0\) ?)?(?:\(?\d{2,4}\)?(?:[ .-]?\d{3,4}){2}|\d(?:[ .-]?\d{2}){4})(?!\d)"
+             rf"|(?=[(\d])(?<![\w+])(?<!\d[.,/-]){_NATIONAL}",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{24,}(?![0-9A-Za-z])",
