@@ -16,23 +16,24 @@ from __future__ import annotations
 
 import io
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
+from tagweave.llm.bpe import byte_letters, id_lists
 from tagweave.llm.tables import read_corpus_table, stored
-from tagweave.llm.words import WordNumbers, batches, spread
+from tagweave.llm.words import slices, spread
 from tagweave.session import checkpoint_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -40,8 +41,6 @@ END_ID = 1
 SEGMENT_TOKENS, BLOCK_TOKENS = 1 << 20, 1 << 16
 _LANES, _CHECKPOINT_STEPS = 64, 512
 _LOWEST_STATE = 1 << 31
-#: Distinct words whose tokens a task remembers; beyond it, it starts anew.
-REMEMBERED_WORDS = 500_000
 
 
 def _share_out(counts: np.ndarray) -> tuple[np.ndarray, int]:
@@ -144,72 +143,107 @@ def decode_segment(file: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class WordTokenizer:
-    """The tokenizers library, asked once for each distinct word.
+    """The tokenizers library, asked once for each distinct word of a batch of texts.
 
-    That needs a vocabulary for which white space only separates words and ASCII
-    case does not count. For any other, whole texts are encoded.
+    That needs a vocabulary of byte letters and word ends, for which white space only
+    separates words and case does not count. For any other, whole texts are encoded.
     """
 
-    #: Letters, then signs that no pattern joins to letters before them: two words to the library.
-    _LETTERS_AND_SIGNS = re.compile(r"([a-z]+)([!-&(-/:;=?@\[-`{}~][!-/:;=?@\[-`{}~]*)")
+    #: Latin and Cyrillic letters that stay one letter in lower case, then signs that no pattern joins to letters before them.
+    _LETTERS_AND_SIGNS = (r"^(?P<letters>[a-zÀ-ÖØ-öø-įı-ɏЀ-ҁҊ-ԯ]+)"
+                          r"(?P<signs>(?:[!-&(-/:;=?@\[-`{}~][!-/:;=?@\[-`{}~]*)?)$")
+    _WORDS_AT_ONCE = 500
 
     def __init__(self, path: str):
         # Spark runs a task on every core, so threads of the tokenizers library would only wait for one.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        apart = [i for word in ("it", "is", ".", "so") for i in self._encode([word])[0]]
-        self._by_word = self._encode([" It IS\n.  sO "])[0] == apart == self._encode(["it is. so"])[0]
-        self._forget()
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _forget(self) -> None:
-        self._numbers = WordNumbers()
-        self._ids, self._starts, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def _encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
-        cut = [found.groups() if (found := self._LETTERS_AND_SIGNS.fullmatch(word)) else (word,) for word in words]
-        # Tuples of numbers, unlike lists, are nothing that the garbage collector has to visit.
-        tokens = dict.fromkeys(chain.from_iterable(cut))
-        others = [part for part in tokens if not (part.isascii() and part.isalpha())]
-        tokens.update(zip(others, map(tuple, self._encode(others))))
-        # Plain letters pass normalising and splitting unchanged, so the model alone is asked for them.
-        tokenize = self._tokenizer.model.tokenize
-        for part, ids in tokens.items():
-            if ids is None:
-                tokens[part] = tuple([token.id for token in tokenize(part)])
-        return [tokens[parts[0]] if len(parts) == 1 else tokens[parts[0]] + tokens[parts[1]] for parts in cut]
-
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        """Token ids of every text; none for a null text."""
-        for part in batches(texts):
-            if not self._by_word:
-                yield from (np.array(ids, np.uint32) for ids in self._encode([text or "" for text in texts[part]]))
-                continue
-            if len(self._numbers) > REMEMBERED_WORDS:
-                self._forget()
-            lowered = pc.ascii_lower(pa.array([text or "" for text in texts[part]], pa.string()))
-            words = pc.ascii_split_whitespace(lowered)
-            coded = words.flatten().dictionary_encode()
-            known = len(self._numbers)
-            distinct = coded.dictionary.to_pylist()
-            numbers = np.fromiter(map(self._numbers.__getitem__, distinct), np.int64, len(distinct))
-            found = self._encode_words([word for word, i in zip(distinct, numbers.tolist()) if i >= known])
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
-            self._lengths = np.concatenate([self._lengths, lengths])
-            new = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
-            self._ids = np.concatenate([self._ids, new])
-            numbers = numbers[coded.indices.to_numpy()]
-            lengths = self._lengths[numbers]
-            ends = np.append(0, np.cumsum(lengths))[words.offsets.to_numpy()[1:]]
-            yield from np.split(self._ids[spread(self._starts[numbers], lengths)], ends[:-1])
+        self._special = [token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        suffix = self._tokenizer.model.end_of_word_suffix if isinstance(self._tokenizer.model, BPE) else None
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends = np.zeros(1 + max(vocabulary.values()), bool)
+        self._ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        # For words of letters alone, which need no normalising and no splitting but at white space.
+        self._plain = Tokenizer(self._tokenizer.model)
+        self._plain.pre_tokenizer = WhitespaceSplit()
+        self._letters = {byte: letter for letter, byte in byte_letters().items() if byte != ord(" ")}
+        sample = pa.array([" It IS\n.  sO Él, Ты"])
+        self._by_word = bool(suffix) and self._by_words(sample)[0].tolist() == self._whole(sample)[0].tolist()
+
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
+
+    def _plain_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of words that have nothing but letters, and their number in each word."""
+        words, parts = words.to_pylist(), []
+        for i in range(0, len(words), self._WORDS_AT_ONCE):
+            text = " ".join(words[i:i + self._WORDS_AT_ONCE]).lower().encode().decode("latin-1").translate(self._letters)
+            parts.append(self._plain.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        ids = np.fromiter(chain.from_iterable(parts), np.uint32)
+        return ids, np.diff(np.flatnonzero(self._ends[ids]), prepend=-1)
+
+    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        coded = words.flatten().dictionary_encode()
+        cut = pc.extract_regex(coded.dictionary, self._LETTERS_AND_SIGNS)
+        plain = np.flatnonzero(cut.is_valid())
+        letters, signs = (cut.field(i).take(pa.array(plain)).dictionary_encode() for i in range(2))
+        other = np.flatnonzero(cut.is_null())
+        # The distinct parts of words, one after the other, and the one or two parts of each word.
+        found = [self._plain_words(letters.dictionary), self._whole(signs.dictionary), self._whole(coded.dictionary.take(pa.array(other)))]
+        ids, lengths = np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
+        nothing = len(lengths)
+        lengths = np.append(lengths, 0)
+        starts = np.cumsum(lengths) - lengths
+        parts = np.full((len(coded.dictionary), 2), nothing)
+        parts[plain, 0] = letters.indices.to_numpy()
+        parts[plain, 1] = signs.indices.to_numpy() + len(letters.dictionary)
+        parts[other, 0] = np.arange(len(other)) + len(letters.dictionary) + len(signs.dictionary)
+        ids, lengths = ids[spread(starts[parts.ravel()], lengths[parts.ravel()])], lengths[parts].sum(1)
+        starts = np.cumsum(lengths) - lengths
+        codes = coded.indices.to_numpy()
+        ends = np.append(0, np.cumsum(lengths[codes]))[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        return ids[spread(starts[codes], lengths[codes])], np.diff(ends)
+
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Token ids of a slice of ``texts`` after the other, and their number in each text.
+
+        Every text ends with ``end_id``; a null or empty text has only that.
+        """
+        for part in slices(texts.fill_null("")):
+            ids, lengths = self._encode(part)
+            yield np.insert(ids, np.cumsum(lengths), np.uint32(end_id)), lengths + 1
+
+    def _encode(self, part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._by_word:
+            # The library looks for special tokens in the text as it is, so texts that may have one are encoded whole.
+            lowered = pc.ascii_lower(part)
+            special = np.zeros(len(part), bool)
+            for token in self._special:
+                special |= pc.match_substring(lowered, token).to_numpy(zero_copy_only=False)
+            if not special.any():
+                return self._by_words(part)
+            ids, lengths = self._by_words(pc.if_else(pa.array(special), "", part))
+            rows = np.split(ids, np.cumsum(lengths)[:-1])
+            whole, sizes = self._whole(part.filter(pa.array(special)))
+            for i, row in zip(np.flatnonzero(special).tolist(), np.split(whole, np.cumsum(sizes)[:-1])):
+                rows[i] = row
+            return np.concatenate(rows), np.fromiter(map(len, rows), np.int64, len(rows))
+        return self._whole(part)
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
 
 
+def word_tokenizer(vocabulary: str) -> WordTokenizer:
+    """The vocabulary's tokenizer in this process; read once for all tasks that it runs."""
+    if vocabulary not in _TOKENIZERS:
+        _TOKENIZERS[vocabulary] = WordTokenizer(vocabulary)
+    return _TOKENIZERS[vocabulary]
+
+
 def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int = END_ID) -> None:
     """Encode all texts and write their ids to ``path`` as segment files, in ascending ``doc_id`` order.
 
@@ -219,30 +253,25 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
     ``n_tokens``, ``file``), so a task that fails or runs twice leaves no partial file behind.
     """
 
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _TOKENIZERS.get(vocabulary) or _TOKENIZERS.setdefault(vocabulary, WordTokenizer(vocabulary))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, segment = TaskContext.get().partitionId(), 0
-        doc_ids, rows, held = [], [], 0
-
-        def close() -> pd.DataFrame:
-            lengths = np.array([len(row) for row in rows], np.int64)
-            file = encode_segment(np.array(doc_ids, np.int64), lengths, np.concatenate(rows))
-            return pd.DataFrame({"part": [part], "segment": [segment], "n_tokens": [int(lengths.sum())], "file": [file]})
-
-        for frame in frames:
-            for doc_id, ids in zip(frame["doc_id"], tokenizer.encode(frame["text"].tolist())):
-                doc_ids.append(doc_id)
-                rows.append(np.append(ids, np.uint32(end_id)))
-                held += len(ids) + 1
-                if held >= SEGMENT_TOKENS:
-                    yield close()
-                    doc_ids, rows, held, segment = [], [], 0, segment + 1
-        if rows:
-            yield close()
+        for batch in batches:
+            doc_ids = batch["doc_id"].to_numpy()
+            for ids, lengths in word_tokenizer(vocabulary).encode(batch["text"], end_id):
+                own, doc_ids = doc_ids[:len(lengths)], doc_ids[len(lengths):]
+                ends = np.cumsum(lengths)
+                # A segment ends with the document that fills it.
+                cuts = np.flatnonzero(np.diff((ends - 1) // SEGMENT_TOKENS)) + 1
+                for docs, sizes, tokens in zip(np.split(own, cuts), np.split(lengths, cuts), np.split(ids, ends[cuts - 1])):
+                    file = encode_segment(docs, sizes, tokens)
+                    yield pa.RecordBatch.from_pydict({
+                        "part": pa.array([part], pa.int32()), "segment": pa.array([segment], pa.int32()),
+                        "n_tokens": [len(tokens)], "file": pa.array([file], pa.binary())})
+                    segment += 1
 
     (docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInPandas(encode, "part int, segment int, n_tokens bigint, file binary").write.parquet(path))
+     .mapInArrow(encode, "part int, segment int, n_tokens bigint, file binary").write.parquet(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -259,16 +288,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                                  F.coalesce(F.sum("n_tokens").over(within), F.lit(0)).alias("segment_start"))
                     .join(parts, "part"))
 
-    def decode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for part, segment, file in zip(frame["part"], frame["segment"], frame["file"]):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, segment, file in zip(*[batch[c].to_pylist() for c in ("part", "segment", "file")]):
                 doc_ids, lengths, ids = decode_segment(file)
-                ends = np.cumsum(lengths)
-                yield pd.DataFrame({"part": part, "segment": segment, "doc_id": doc_ids, "before": ends - lengths,
-                                    "n_tokens": lengths,
-                                    "ids": [x.astype("<u4").tobytes() for x in np.split(ids, ends[:-1])]})
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array(np.full(len(doc_ids), part, np.int32)),
+                    "segment": pa.array(np.full(len(doc_ids), segment, np.int32)), "doc_id": doc_ids,
+                    "before": np.cumsum(lengths) - lengths, "n_tokens": lengths, "ids": id_lists(ids, lengths)})
 
-    documents = files.select("part", "segment", "file").mapInPandas(
+    documents = files.select("part", "segment", "file").mapInArrow(
         decode, "part int, segment int, doc_id bigint, before bigint, n_tokens bigint, ids binary")
     return documents.join(starts, ["part", "segment"]).select(
         "doc_id", (F.col("part_start") + F.col("segment_start") + F.col("before")).alias("start"), "n_tokens", "ids")

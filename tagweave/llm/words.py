@@ -10,9 +10,12 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 #: Characters of text that one batch of word work holds at most, unless one text is longer.
 BATCH_CHARS = 1 << 22
+#: Bytes of text that one batch of Arrow work holds at most, unless one text is longer.
+BATCH_BYTES = 1 << 24
 #: Longer texts are cut into words piece by piece, so that no list holds all their words.
 PIECE_CHARS = 1 << 20
 _CUT = re.compile(r"(?<=\S)[ \n](?=\S)")
@@ -76,3 +79,26 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all ``strings``, one after the other, and where each starts and the last ends.
+
+    A null has no bytes.
+    """
+    if strings.null_count:
+        strings = strings.fill_null(b"" if pa.types.is_binary(strings.type) else "")
+    _, edges, data = strings.buffers()
+    edges = np.frombuffer(edges, np.int32)[strings.offset:strings.offset + len(strings) + 1] if len(strings) else np.zeros(1, int)
+    data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+    return data[edges[0]:edges[-1]], edges.astype(np.int64) - edges[0]
+
+
+def slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[pa.Array]:
+    """``texts`` in slices of at most ``limit`` bytes each, or one text."""
+    _, edges = string_bytes(texts)
+    start = 0
+    while start < len(texts):
+        end = max(start + 1, int(np.searchsorted(edges, edges[start] + limit, side="right")) - 1)
+        yield texts.slice(start, end - start)
+        start = end

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,8 +14,8 @@ from tagweave.llm import bpe, language, linear, quality, tokenstore, toxicity
 RNG = random.Random(4)
 WORDS = {"en": ["the", "house", "river", "walking", "thing", "with", "morning"],
          "de": ["der", "haus", "fluss", "gehend", "ding", "mit", "morgen"]}
-ODD = [None, "", " \n\t ", "12 !!", "x" * 3000, "word " * 30000, "<|endoftext|> a<|endoftext|>,b", "aaaaaaaa", "日本語 🎉 é\x85",
-       "don't we'll\n\n  x   y"]
+ODD = [None, "", " \n\t ", "12 !!", "x" * 3000, "word " * 30000, "<|endoftext|> a<|endoftext|>,b", "<|EndOfText|> a", "aaaaaaaa", "日本語 🎉 é\x85",
+       "don't we'll\n\n  x   y", "हिन्दी ½ ² Él İ"]
 
 
 def prose(lang="en", n=40):
@@ -100,7 +101,7 @@ def test_dual_coordinate_descent_reaches_the_least_loss():
 @needs_vocabularies
 def test_byte_pairs_equal_the_tokenizers_library(spark):
     tokenizer = Tokenizer.from_file(folder(bpe.VOCABULARY))
-    texts = ODD + ["".join(RNG.choice("abcdest' \n.,!0é日<|>") for _ in range(RNG.randrange(60))) for _ in range(500)]
+    texts = ODD + ["".join(RNG.choice("abcdest' \t\n.,!0é日<|>\xa0\u3000\x1c") for _ in range(RNG.randrange(60))) for _ in range(500)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, ids string")
     got = {r.doc_id: r for r in bpe.encoding_digests(docs, folder(bpe.VOCABULARY)).collect()}
     sha = lambda data: hashlib.sha256(data).hexdigest()
@@ -110,6 +111,14 @@ def test_byte_pairs_equal_the_tokenizers_library(spark):
         assert tuple(got[i]) == (i, len(ids), sha(np.array(ids, "<u4").tobytes()), sha(decoded.encode())), text
 
 
+@needs_vocabularies
+def test_a_word_of_a_million_letters_is_encoded_like_the_library():
+    text = "".join(RNG.choice("abcdestxyz") for _ in range(1_000_000))
+    ids, lengths = bpe.BytePairEncoder.from_file(folder(bpe.VOCABULARY)).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_file(folder(bpe.VOCABULARY)).encode(text, add_special_tokens=False).ids
+    assert lengths.tolist() == [len(ids)]
+
+
 @needs_vocabularies
 def test_token_files_give_back_every_id_in_order(spark, tmp_path):
     tokenizer = Tokenizer.from_file(folder(tokenstore.VOCABULARY))
