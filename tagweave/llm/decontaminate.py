@@ -51,7 +51,10 @@ def _blocks(bits: str) -> Column:
 def _similarity(a: str, b: str) -> Column:
     """Shared runs over all runs of two texts, each run counting as often as it occurs."""
     times = lambda x, texts: F.size(F.filter(texts, lambda y: y == x))
-    shared = F.aggregate(F.array_distinct(a), F.lit(0), lambda n, x: n + F.least(times(x, a), times(x, b)))
+    counted = F.aggregate(F.array_distinct(a), F.lit(0), lambda n, x: n + F.least(times(x, a), times(x, b)))
+    # If one text repeats no run, neither do the shared ones, and nothing needs counting.
+    once = lambda text: F.size(F.array_distinct(text)) == F.size(text)
+    shared = F.when(once(a) | once(b), F.size(F.array_intersect(a, b))).otherwise(counted)
     return shared / (F.size(a) + F.size(b) - shared)
 
 
@@ -65,21 +68,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
     items = stored(_shingled(benchmark.where("item_id IS NOT NULL"), "item_id").distinct())
     items = stored(items.where(F.size("shingles") > 0).select(
         "item_id", "shingles", F.size("shingles").alias("size"), _simhash("shingles").alias("bits")))
-    runs = items.select("size", F.posexplode("shingles").alias("offset", "shingle")).distinct()
+    runs = items.select("item_id", "size", F.posexplode("shingles").alias("offset", "shingle"))
     shingled = _shingled(docs.where("doc_id IS NOT NULL"), "doc_id")
     # The join keeps the few runs that an item has; the benchmark's side is the small one. The outer
     # form of explode spares a filter on the array, for which Spark would compute it once more.
     places = stored(shingled.select("doc_id", F.posexplode_outer("shingles").alias("place", "shingle"))
                     .join(runs, "shingle")
-                    .select("doc_id", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start"), "size")
+                    .select("doc_id", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start"), "size", "item_id")
                     .distinct())
     touched = docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
-    windows = (_shingled(touched, "doc_id").join(places, "doc_id")
+    windows = (_shingled(touched, "doc_id").join(places.drop("item_id").distinct(), "doc_id")
                .select("doc_id", "start", "size", F.slice("shingles", F.col("start") + 1, F.col("size")).alias("window")))
     marked = stored(windows.distinct().withColumn("found", _simhash("window")))
-    blocks = items.select("item_id", "size", "bits", F.explode(_blocks("bits")).alias("at"))
-    pairs = (marked.select("doc_id", "start", "size", "found", "window", F.explode(_blocks("found")).alias("at"))
-             .join(blocks, ["size", "at"]).where(F.bit_count(F.col("found").bitwiseXOR(F.col("bits"))) <= MAX_BITS)
+    blocks = items.select("item_id", "bits", F.explode(_blocks("bits")).alias("at"))
+    # A window only meets items that it shares a run with at the same place; no other can be similar.
+    pairs = (marked.join(places, ["doc_id", "start", "size"])
+             .select("doc_id", "start", "item_id", "found", "window", F.explode(_blocks("found")).alias("at"))
+             .join(blocks, ["item_id", "at"]).where(F.bit_count(F.col("found").bitwiseXOR(F.col("bits"))) <= MAX_BITS)
              .select("doc_id", "start", "window", "item_id").distinct())
     return (pairs.join(items.select("item_id", "shingles"), "item_id")
             .select("doc_id", "item_id", "start", _similarity("window", "shingles").alias("similarity"))

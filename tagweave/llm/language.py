@@ -9,12 +9,12 @@ language is the label with the largest sum of them.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,14 +28,16 @@ UNDETERMINED = "und"
 #: Least share of words in one language for a text to count as written in it.
 MIN_SCORE = 0.4
 
+_PARTS = 64  # into which the ids of a language are dealt while a sample is chosen
 _BITS = 16
 _SIZES = (2, 3, 4)
 _LEXICON = 2000  # frequent words of the sample that count as whole words
 _CHAIN, _CHAINS, _BATCH = 64, 3000, 128  # words of a training chain, chains, chains of a step
-_WORD = re.compile(r"[^\W\d_]+")
+#: Letters with their vowel signs and accents. Fractions and raised digits are no letters.
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 _LONGEST = 256  # words of a chain in text without sentence ends
 _BREAKS = ("\n", ".", "!", "?")
-_WORD_OR_BREAK = re.compile(r"[^\W\d_]+|[\n.!?]")
+_WORD_OR_BREAK = regex.compile(r"\p{L}[\p{L}\p{M}]*+|[\n.!?]")
 
 
 def _word_features(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -237,9 +239,13 @@ def fit_on_documents(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -
     Documents are chosen by a hash of their ids, and a repeated id counts once in a language,
     with its first text in string order. Without any labelled text every prediction is ``und``.
     """
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang").distinct()
-              .withColumn("_rank", F.row_number().over(by_hash)).where(F.col("_rank") <= per_language)
+    ids = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang").distinct()
+    # First within parts of a language, so that no task sees all of a large one.
+    for part in (F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(_PARTS)), F.lit(0)):
+        by_hash = Window.partitionBy("lang", "_part").orderBy(F.xxhash64("doc_id"), "doc_id")
+        ids = (ids.withColumn("_part", part).withColumn("_rank", F.row_number().over(by_hash))
+               .where(F.col("_rank") <= per_language))
+    chosen = (ids
               .select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang")))
     rows = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
             .join(F.broadcast(chosen), (F.col("doc_id") == F.col("_id")) & (F.col("lang") == F.col("_lang")))

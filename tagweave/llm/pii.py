@@ -11,6 +11,7 @@ whoever would share one, or get what is another's real data, is derived again.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,6 +57,7 @@ PATTERNS = {
 }
 ANY = "|".join([_TOKEN, *PATTERNS.values()])
 MAX_ROUNDS = 50
+KEY_CONF = "spark.tagweave.surrogateKey"
 #: Attempts at an IP address in the private network 10.0.0.0/8, before the whole address space is used.
 PRIVATE_ATTEMPTS = 3
 
@@ -65,6 +67,21 @@ def _kind(entity: Column) -> Column:
     return F.coalesce(*kinds, F.when(entity.rlike(_PLAIN_WORD), "name"), F.when(entity.rlike("^[0-9]+$"), "phone"), F.lit("secret"))
 
 
+def _check_sum(digits: Column, doubled: int) -> Column:
+    """Sum of a card number's digits, every second one doubled, modulo 10; the last digit is doubled if ``doubled`` is 0."""
+    weighed = F.transform(F.reverse(digits), lambda d, i: F.when(i % 2 == doubled, 2 * d - F.when(d > 4, 9).otherwise(0)).otherwise(d))
+    return F.aggregate(weighed, F.lit(0), lambda total, d: total + d) % 10
+
+
+def _digits(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit("[0-9]"), F.lit(0))
+
+
+def is_other_number(entity: Column, kind: Column) -> Column:
+    """Whether what looks like a card number has a wrong check digit, and so is none."""
+    return (kind == "card") & (_check_sum(_digits(entity).cast("array<int>"), 1) != 0)
+
+
 def _plain_word(word: Column) -> Column:
     return F.lower(F.regexp_replace(word, "['’]", ""))
 
@@ -77,10 +94,14 @@ def _identity(entity: Column, kind: Column) -> Column:
 
 
 def identities(entity: Column) -> Column:
-    """Who or what an entity means, however it is spelt: the words of a name, or else one string."""
+    """Who or what an entity means, however it is spelt: the words of a name, or else one string.
+
+    Nothing, if it only looks like a card number.
+    """
     kind = _kind(entity)
     words = F.regexp_extract_all(F.regexp_replace(entity, f"^{_TITLE}", ""), F.lit(_REPLACED), F.lit(0))
-    return F.when(kind == "name", F.transform(words, _plain_word)).otherwise(F.array(_identity(entity, kind)))
+    return (F.when(kind == "name", F.transform(words, _plain_word))
+            .when(is_other_number(entity, kind), F.array().cast("array<string>")).otherwise(F.array(_identity(entity, kind))))
 
 
 def _refilled(text: Column, pattern: str, new: Column) -> Column:
@@ -114,6 +135,7 @@ def _digest(identity: Column, attempt: Column, key: str) -> Column:
 def surrogate(entity: Column, attempt: Column | Callable[[Column], Column], key: str) -> Column:
     """The surrogate of an entity; another one for each ``attempt``, which may depend on the identity.
 
+    A card number's has a right check digit; a number with a wrong one stays.
     Title, signs and case do not count for who is meant, but are kept: case character by
     character, or in names word by word. An initial becomes a whole word, as there are too few letters.
     """
@@ -140,10 +162,14 @@ def surrogate(entity: Column, attempt: Column | Callable[[Column], Column], key:
             .otherwise(F.concat(title, _refilled(words, _REPLACED, new_words))))
     number = _refilled(entity, _DIGIT, F.transform(F.regexp_extract_all(entity, F.lit(_DIGIT), F.lit(0)),
                                                    lambda _, i: _draw(digest, i, "0123456789")))
+    body = F.slice(F.transform(_digits(entity), lambda _, i: _draw(digest, i, "0123456789")), F.lit(1), F.size(_digits(entity)) - 1)
+    check = (10 - _check_sum(body.cast("array<int>"), 0)) % 10
+    card = F.when(is_other_number(entity, kind), entity).otherwise(
+        _refilled(entity, "[0-9]", F.concat(body, F.array(check.cast("string")))))
     # The last part of a mail address says what it is an address of, and stays.
     ending = F.regexp_extract(entity, r"(\.[A-Za-z0-9-]+)$", 1)
     mail = F.concat(F.substr(like("abcdefghijklmnop"), F.lit(1), F.length(entity) - F.length(ending)), ending)
-    return (F.when(kind == "email", mail).when(kind == "name", name).when(kind.isin("phone", "card"), number)
+    return (F.when(kind == "email", mail).when(kind == "name", name).when(kind == "phone", number).when(kind == "card", card)
             .when(kind == "ip", F.concat_ws(".", first_octet, octet(1), octet(3), octet(5)))
             .otherwise(like("abcdef")))
 
@@ -181,12 +207,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     meant = F.array_distinct(F.flatten(F.transform(F.array_distinct(found), identities)))
-    hits = stored(docs.select("doc_id", F.explode_outer(meant).alias("entity")).where("entity IS NOT NULL"))
+    # Texts are told apart by a hash. Two that share one also share their entities, which changes nothing.
+    hits = stored(docs.select(F.xxhash64("text").alias("_hash"), F.explode_outer(meant).alias("entity"))
+                  .where("entity IS NOT NULL"))
     again = derive_again(hits.select("entity").distinct(), key)
-    # Few documents, if any, hold an entity whose first surrogate was taken.
-    attempts = stored(hits.join(again, "entity").distinct().groupBy("doc_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("_attempts"))
-        .withColumnRenamed("doc_id", "_doc_id"))
+    # Few texts, if any, hold an entity whose first surrogate was taken.
+    attempts = stored(hits.join(again, "entity").distinct().groupBy("_hash").agg(
+        F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("_attempts")))
 
     def new(entity: Column) -> Column:
         return surrogate(entity, lambda identity: F.coalesce(F.try_element_at("_attempts", identity), F.lit(0)), key)
@@ -196,11 +223,17 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
                                             lambda entity, before: F.concat(before, entity)), ""),
                     F.element_at(between, -1))
     changed = F.when(F.col("text").rlike(ANY), text).otherwise(F.col("text"))
-    return (docs.join(attempts, F.col("doc_id") == F.col("_doc_id"), "left")
+    return (docs.join(attempts, F.xxhash64(docs["text"]) == F.col("_hash"), "left")
             .select(*[changed.alias(c) if c.lower() == "text" else docs[c] for c in docs.columns]))
 
 
-def personal_data_job(spark: SparkSession, data_dir: str, key: str = "tagweave") -> DataFrame:
+def surrogate_key(spark: SparkSession) -> str:
+    """The setting ``spark.tagweave.surrogateKey``. Without it every run draws a key of its own,
+    so that its surrogates differ from those of other runs."""
+    return spark.conf.get(KEY_CONF, None) or secrets.token_hex(16)
+
+
+def personal_data_job(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """``doc_id`` and ``text`` of all documents, with surrogates for personal data."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return replace_personal_data(docs, key)
+    return replace_personal_data(docs, key or surrogate_key(spark))

@@ -27,16 +27,12 @@ _SPACE = " \t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
 
 
-def _shift(function: str, value: Column, by: Column) -> Column:
-    return F.call_function(function, value, by)
-
-
 def measure_texts(docs: DataFrame) -> DataFrame:
     """Word, symbol, line and phrase counts of every document, with its ``lang`` and ``source``.
 
     ``n_repeat_words`` counts the words that lie in a run of three words found twice or
-    more in the text. Runs are compared by 64-bit hashes, which are sorted together
-    with their places. A null text has no words.
+    more in the text. Runs are compared by whole 64-bit hashes, sorted with their places. A
+    null text has no words.
     """
     text = F.coalesce("text", F.lit(""))
     length = F.length("text").cast("bigint")
@@ -49,20 +45,15 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     counted = split.select(
         "doc_id", "lang", "source", "words", "word_chars", "n_symbols", F.size("words").cast("bigint").alias("n_words"),
         F.size("lines").cast("bigint").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-        # Bits that hold a place in the text.
-        F.length(F.bin(F.size("words").cast("bigint"))).alias("_bits"))
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"))
     word = lambda i: F.get("words", i)
     runs = F.transform(
         F.slice("words", F.lit(1), F.greatest(F.size("words") - 2, F.lit(0))),
-        lambda w, i: _shift("shiftleft", F.xxhash64(w, word(i + 1), word(i + 2)), F.col("_bits"))
-        .bitwiseOR(i.cast("bigint")))
+        lambda w, i: F.struct(F.xxhash64(w, word(i + 1), word(i + 2)).alias("run"), i.alias("place")))
     ordered = counted.withColumn("words", F.sort_array(runs))
-    hashed = lambda x: _shift("shiftright", x, F.col("_bits"))
-    twice = F.filter("words", lambda x, i: (hashed(x) == hashed(F.get("words", i - 1)))
-                     | (hashed(x) == hashed(F.get("words", i + 1))))
-    place = F.transform(twice, lambda x: x.bitwiseAND(_shift("shiftleft", F.lit(1).cast("bigint"), F.col("_bits")) - 1))
-    placed = ordered.withColumn("words", F.sort_array(place))
+    same = lambda x, i: F.coalesce(x["run"] == F.get("words", i)["run"], F.lit(False))
+    twice = F.filter("words", lambda x, i: same(x, i - 1) | same(x, i + 1))
+    placed = ordered.withColumn("words", F.sort_array(F.transform(twice, lambda x: x["place"].cast("bigint"))))
     # Each run covers its words up to the start of the next one.
     covered = F.transform("words", lambda x, i: F.least(F.lit(3).cast("bigint"), F.get("words", i + 1) - x))
     return placed.select("doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines",

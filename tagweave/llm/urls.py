@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 
 def host_of(url: Column) -> Column:
-    """A URL's host in lower case, without user, port and final dot; empty if it has none."""
-    return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*?)\.?(?::\d*)?(?:[/?#]|$)", 1))
+    """A URL's host in lower case, without user, port and final dot; empty if it has none.
+
+    An IPv6 address keeps its brackets.
+    """
+    return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:\[]*?)\.?(?::\d*)?(?:[/?#]|$)", 1))
 
 
 def listing_intervals(entries: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     blocked. Repeated captures give one row; other columns are ignored.
     """
     host = host_of(F.coalesce("url", F.lit("")))
-    labels = F.split("_host", r"\.")
+    labels = F.when(F.col("_host").startswith("["), F.array("_host")).otherwise(F.split("_host", r"\."))
     # The host itself and every domain above it.
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))

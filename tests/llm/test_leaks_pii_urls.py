@@ -1,6 +1,7 @@
 import datetime as dt
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -28,6 +29,37 @@ def test_leaks_are_found_in_place_and_clean_texts_are_not(spark):
     assert find_leaks(table, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_equal_a_comparison_of_all_windows_with_all_items(spark):
+    rng = random.Random(7)
+    prose = lambda n: [f"w{rng.randrange(60)}" for _ in range(n)]
+    phrase = prose(6)
+    # Many items of one size that share a phrase.
+    items = [prose(12) + phrase + prose(12) for _ in range(60)] + [prose(rng.randrange(5, 50)) for _ in range(40)]
+
+    def changed(words, n):
+        words = words[:]
+        for _ in range(n):
+            words[rng.randrange(len(words))] = "new"
+        return words
+
+    docs = [prose(rng.randrange(30)) + changed(rng.choice(items), rng.randrange(3)) + prose(rng.randrange(30)) for _ in range(150)]
+    runs = lambda words: Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+    expected = set()
+    for i, doc in enumerate(docs):
+        for j, item in enumerate(items):
+            for start in range(max(1, len(doc) - 4)):
+                a, b = runs(doc[start:start + len(item)]), runs(item)
+                if (a & b).total() >= 0.8 * (a | b).total():
+                    expected.add((i, j, start))
+    found = find_leaks(spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(docs)], "doc_id int, text string"),
+                       spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id int, text string")).collect()
+    passages = {(r.doc_id, r.item_id) for r in found}
+    # A passage is found where its runs coincide with the item's, not also at the places beside it.
+    assert {(r.doc_id, r.item_id, r.start) for r in found} <= expected
+    wanted = {(i, j) for i, j, _ in expected}
+    assert len(wanted) > 40 and len(passages & wanted) >= 0.99 * len(wanted)
+
+
 # The addresses, numbers and names below are made up for these tests.
 PRIVATE = ["ann.lee@mail.example.com", "+1 (555) 010-7788", "192.168.7.21", "4111111111111111",
            "24be64439e3e49cf46b2d7c90f3602a3d0b907ff", "Mrs Smith", "Herr Maier", "Госпожа Иванова"]
@@ -55,6 +87,28 @@ def test_surrogates_keep_kind_coreference_and_everything_else(spark):
     assert replace_personal_data(docs.limit(0), "secret").count() == 0
 
 
+def test_only_numbers_with_a_right_check_digit_are_cards(spark):
+    # Made-up numbers; a card number's last digit follows from the others.
+    def right(number):
+        digits = [int(c) for c in number if c.isdigit()][::-1]
+        return sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(digits)) % 10 == 0
+
+    rng = random.Random(8)
+    numbers = ["".join(rng.choice("123456789") for _ in range(n)) for n in (13, 14, 15, 16, 19) for _ in range(60)]
+    numbers += [" ".join(x[i:i + 4] for i in range(0, 16, 4)) for x in numbers if len(x) == 16]
+    # Rows without ids keep their surrogates apart as well.
+    docs = spark.createDataFrame([(None, f"pay {x} now {i}") for i, x in enumerate(numbers)], "doc_id bigint, text string")
+    given = {}
+    for row in replace_personal_data(docs, "secret").collect():
+        new, i = re.fullmatch(r"pay ([\d ]+) now (\d+)", row.text).groups()
+        old = numbers[int(i)]
+        assert right(new) if right(old) else new == old
+        assert re.sub(r"\d", "9", new) == re.sub(r"\d", "9", old)
+        if right(old):
+            assert given.setdefault(old.replace(" ", ""), new.replace(" ", "")) == new.replace(" ", "")
+    assert len(given) > 20 and len(set(given.values())) == len(given) and not set(given) & set(given.values())
+
+
 def test_names_are_replaced_whole(spark):
     # Made-up people. What is to stay in clear stands around the braces.
     texts = ["Mr {John} {Smith} left", "Mrs {Smith}-{Jones}, too", "Mr. {McDonald}'s farm", "Mr {O'Brien} and Sir {O’Brien}", "Herr Dr. {Maier} kam",
@@ -140,3 +194,6 @@ def test_captures_are_judged_by_the_entries_of_their_time(spark):
     assert judge_captures(captures.limit(0), entries).count() == 0
     assert not any(r.blocked for r in judge_captures(captures, entries.limit(0)).collect())
     assert captures.select(host_of(F.col("url"))).first()[0] == "bad.example"
+    hosts = {"http://[::1]/": "[::1]", "http://u@[2001:DB8::1.2]:80?q": "[2001:db8::1.2]", "http://a.example.:1": "a.example", "mailto:x": ""}
+    urls = spark.createDataFrame([(url,) for url in hosts], "url string").select("url", host_of(F.col("url")).alias("host"))
+    assert {r.url: r.host for r in urls.collect()} == hosts

@@ -57,6 +57,10 @@ def test_languages_of_texts_and_of_words_in_mixed_text(spark):
     assert len(got) == len(rows) + 1
     assert all(r.lang_pred == rows[r.doc_id][2] and r.score > 0.9 for r in got if r.doc_id < 100)
     assert {r.doc_id for r in got if r.lang_pred == "und"} == {100, 101, 102, 103}
+    # Fractions and raised digits are no letters; vowel signs belong to their words.
+    signs = spark.createDataFrame([(1, "½ ² ³ 12 _")], "doc_id int, text string")
+    assert language.identify_languages(signs, field).first().lang_pred == "und"
+    assert field.label_words(["हिन्दी cafe\u0301"])[0] == ["हिन्दी", "cafe\u0301"]
     words, texts, chances = field.label_words(["the river with walking der fluss mit gehend"])
     assert [field.languages[x.argmax()] for x in chances[0]] == ["en"] * 4 + ["de"] * 4
     assert language.keep_identified(docs, field).where("doc_id < 104").count() == 81

@@ -1,7 +1,9 @@
 import random
 import re
 
-from tagweave.llm.rules import apply_rules
+from pyspark.sql import functions as F
+
+from tagweave.llm.rules import apply_rules, measure_texts
 
 
 def plain_counts(text):
@@ -35,3 +37,9 @@ def test_counts_equal_their_definitions_and_junk_is_dropped(spark):
         assert row.base_failed == (n < 50 or 100 * repeated > 50 * n)
         assert row.kept == (not row.base_failed and row.doc_id < len(texts))
     assert apply_rules(docs.limit(0)).count() == 0
+
+
+def test_different_words_of_a_very_long_text_are_not_repeated(spark):
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit("s").alias("source"),
+                                 F.array_join(F.sequence(F.lit(1), F.lit(2_000_000)), " ").alias("text"))
+    assert measure_texts(docs).first().n_repeat_words == 0
