@@ -21,12 +21,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return language.keep_identified(docs, language.fit_on_documents(docs))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near duplicates: one with the smallest id, or without any if none has one.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``_row``, stored with them, as ids may repeat or be missing."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+
 
-    Ids may repeat or be missing, so rows are told apart by a number that is stored with them.
-    """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One row of each group of near duplicates: one with the smallest id, or without any if none has one."""
+    rows = _numbered(docs)
     ranked = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
     copies = (simhash.near_duplicates(rows.select(ranked.alias("doc_id"), "text"))
               .where("doc_id._row <> component_id._row").select("doc_id._row"))
@@ -34,14 +36,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    leaks = decontaminate.find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Rows without a passage of the benchmark, also those without an id."""
+    rows = _numbered(docs)
+    leaks = decontaminate.find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), read_corpus_table(spark, sf_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data. The key is the setting ``spark.tagweave.surrogateKey``."""
-    return pii.replace_personal_data(docs, spark.conf.get("spark.tagweave.surrogateKey", "tagweave"))
+    return pii.replace_personal_data(docs, pii.surrogate_key(spark))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
