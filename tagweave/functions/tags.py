@@ -18,11 +18,14 @@ def _col(c) -> Column:
 def is_whole_json(c) -> Column:
     """Whether text is exactly one strict JSON value.
 
-    Spark's parser stops after the first value, so the text is read as the first
-    of two array elements: anything left over makes the array malformed or longer.
+    Spark's parser stops after the first value, so the text is read as the first of two
+    elements, followed by its own hash. Text left over after the value, also text that closes
+    the array itself, leaves something else than the hash in second place.
     """
-    framed = F.from_json(F.concat(F.lit("["), _col(c), F.lit(",1]")), "array<string>", STRICT_JSON)
-    return F.coalesce(F.size(framed) == 2, F.lit(False))
+    c = _col(c)
+    mark = F.xxhash64(c).cast("string")
+    framed = F.from_json(F.concat(F.lit("["), c, F.lit(","), mark, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(framed) == 2) & (F.get(framed, 1) == mark), F.lit(False))
 
 
 def parse_json_array(c) -> Column:

@@ -51,9 +51,10 @@ def discovery_tag_yield(clean: DataFrame) -> DataFrame:
                  F.sum("listeners").cast("bigint").alias("total_listeners")))
 
 
-def _tag_observations(raw: DataFrame) -> DataFrame:
+def tag_observations(raw: DataFrame, kept: list[str] | None = None) -> DataFrame:
+    """``name_key`` and ``tag`` of every tag on every row with a name; ``kept`` names further columns."""
     return (raw.filter(~is_blank("artist_name"))
-            .select(upper_key("artist_name").alias("name_key"),
+            .select(*(kept or []), upper_key("artist_name").alias("name_key"),
                     F.explode(parse_json_array("tags")).alias("tag"))
             .filter(F.col("tag").isNotNull()))
 
@@ -68,7 +69,7 @@ def approx_tag_reach(raw: DataFrame, rsd: float = REACH_RSD,
     so small counts are exact and only large ones are estimates. The sketch
     table (one row per tag) is checkpointed, so the log is scanned twice.
     """
-    obs = _tag_observations(raw)
+    obs = tag_observations(raw)
     sketch = (obs.groupBy("tag").agg(F.approx_count_distinct("name_key", rsd).alias("est"))
               .checkpoint())
     small = sketch.filter(F.col("est") <= exact_limit).select("tag")

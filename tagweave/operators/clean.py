@@ -80,6 +80,25 @@ def clean_artists(raw: DataFrame, min_listeners: int = MIN_LISTENERS) -> DataFra
     return finish_clean(latest_eligible(raw, min_listeners))
 
 
+def clean_changes(old: DataFrame, added: DataFrame, min_listeners: int = MIN_LISTENERS) -> DataFrame:
+    """What the rows ``added`` to the log ``old`` change in the clean table.
+
+    ``change`` is ``added``, ``changed`` or ``removed``; other columns hold the new row, and NULL for a removed one. Only
+    names that ``added`` has can change, and only their old winners are looked at.
+    """
+    newer = latest_eligible(added, min_listeners)
+    names = newer.select("name_key")
+    # The filter comes before the winners are found, so artists without new rows cost no shuffle.
+    touched = old.join(names, upper_key("artist_name") == F.col("name_key"), "left_semi")
+    before = latest_eligible(touched, min_listeners)
+    after = latest_eligible(before.drop("name_key").unionByName(newer.drop("name_key")), min_listeners)
+    row = F.struct(*CLEAN_COLUMNS)
+    both = (finish_clean(before, ["name_key"]).select("name_key", row.alias("old"))
+            .join(finish_clean(after, ["name_key"]).select("name_key", row.alias("new")), "name_key", "full"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return both.filter(~F.col("old").eqNullSafe(F.col("new"))).select("name_key", change.alias("change"), "new.*")
+
+
 CLEAN_ARTISTS_SQL = f"""
 SELECT * REPLACE (CAST(tag_count AS BIGINT) AS tag_count) FROM (
   SELECT newest.artist_name, newest.mbid, newest.listeners, newest.playcount, newest.bio_summary,

@@ -129,40 +129,11 @@ def tag_artist_counts(clean: DataFrame) -> DataFrame:
                  F.sum("listeners").cast("bigint").alias("total_listeners")))
 
 
-def tag_components(pairs: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Connected groups of tags in the pair graph.
-
-    Minimum-label propagation with pointer jumping: each round a tag takes
-    the smallest label among itself and its neighbours, then the label of its
-    label. Labels are checkpointed each round; the Spark driver only sees the
-    number of labels that changed.
-    """
-    edges = (pairs.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"))
-             .unionByName(pairs.select(F.col("tag_b").alias("src"), F.col("tag_a").alias("dst")))
-             ).checkpoint()
-    labels = (edges.select(F.col("src").alias("tag")).distinct()
-              .withColumn("label", F.col("tag")).checkpoint())
-    for _ in range(max_rounds):
-        from_neighbours = (edges.join(labels, edges["src"] == labels["tag"])
-                           .select(F.col("dst").alias("tag"), F.col("label")))
-        proposed = (labels.unionByName(from_neighbours)
-                    .groupBy("tag").agg(F.min("label").alias("label")))
-        hop = proposed.alias("h")
-        jumped = (proposed.alias("p")
-                  .join(hop, F.col("p.label") == F.col("h.tag"), "left")
-                  .select(F.col("p.tag").alias("tag"),
-                          F.least(F.col("p.label"), F.coalesce(F.col("h.label"), F.col("p.label")))
-                          .alias("label"))).checkpoint()
-        changed = (jumped.alias("n").join(labels.alias("o"), "tag")
-                   .filter(F.col("n.label") != F.col("o.label")).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("tag_components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select("tag", F.col("label").alias("component"), "component_size"))
+def tag_components(pairs: DataFrame) -> DataFrame:
+    """Connected groups of tags in the pair graph; a group is named after its smallest tag."""
+    labels = connected_components(pairs, "tag_a", "tag_b").withColumnRenamed("node", "tag")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("tag", "component", "component_size")
 
 
 def genre_clusters(components: DataFrame, tag_counts: DataFrame, top: int = 5) -> DataFrame:

@@ -41,14 +41,18 @@ def resolve_artists(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     return found.join(sizes, "artist_id").select("artist_name", "artist_id", "spellings")
 
 
+def untagged(clean: DataFrame) -> DataFrame:
+    """``artist_name`` of the clean artists without tags."""
+    return clean.filter("tags IS NULL OR size(tags) = 0").select("artist_name")
+
+
 def suggest_tags(clean: DataFrame, similar: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     """Tags for clean artists without any, by votes of the artists with the most similar bios.
 
     Each neighbour in ``similar`` votes once for each of its tags; tags with ``min_votes`` are suggested.
     """
     clean = clean.select("artist_name", "tags").checkpoint()
-    untagged = clean.filter("tags IS NULL OR size(tags) = 0").select("artist_name")
     votes = clean.select(F.col("artist_name").alias("neighbor"), F.explode(F.array_distinct("tags")).alias("tag"))
-    return (similar.select("artist_name", "neighbor").join(untagged, "artist_name", "left_semi")
+    return (similar.select("artist_name", "neighbor").join(untagged(clean), "artist_name", "left_semi")
             .join(votes.filter("tag <> ''"), "neighbor")
             .groupBy("artist_name", "tag").agg(F.count(F.lit(1)).alias("votes")).filter(F.col("votes") >= min_votes))

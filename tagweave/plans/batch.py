@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagweave.operators import (catalog, clean, embeddings, graph, history, identity, quality,
-                                refresh, runs)
+                                reach, refresh, runs)
 from tagweave.operators import responses as resp
-from tagweave.schemas import ARTIST_EMBEDDINGS, CLEAN_ARTISTS, TAG_CO_OCCURRENCE
+from tagweave.schemas import ARTIST_EMBEDDINGS, CLEAN_ARTISTS, TAG_CO_OCCURRENCE, TAG_SUMMARIES
 from tagweave.session import checkpoint_dir, resolve_now, table_root
-from tagweave.sources import append_rows, publish_version, read_appended, read_current, read_table
+from tagweave.sources import (append_rows, publish_version, read_appended, read_current, read_table, stored,
+                              table_path)
+from tagweave.sources.catalog import register_derived
 
 CLEAN_TABLE = "artists_clean"
 PAIR_TABLE = "tag_co_occurrence"
@@ -41,15 +45,15 @@ def _profiles(spark, data_dir):
 
 def write_clean_table(spark: SparkSession, clean_df: DataFrame) -> DataFrame:
     """Publish a new version of the clean table and read it back."""
-    root = table_root(spark)
-    publish_version(clean_df, root, CLEAN_TABLE)
-    return read_current(spark, root, CLEAN_TABLE, CLEAN_ARTISTS)
+    path = publish_version(clean_df, table_root(spark), CLEAN_TABLE)
+    register_derived(spark, {CLEAN_TABLE: path})
+    return spark.read.schema(CLEAN_ARTISTS).parquet(path)
 
 
 def write_pair_table(spark: SparkSession, pairs: DataFrame) -> DataFrame:
-    root = table_root(spark)
-    publish_version(pairs, root, PAIR_TABLE)
-    return read_current(spark, root, PAIR_TABLE, TAG_CO_OCCURRENCE)
+    path = publish_version(pairs, table_root(spark), PAIR_TABLE)
+    register_derived(spark, {PAIR_TABLE: path})
+    return spark.read.schema(TAG_CO_OCCURRENCE).parquet(path)
 
 
 def clean_artists_job(spark: SparkSession, data_dir: str,
@@ -250,6 +254,17 @@ def _stored(spark, data_dir):
     return read_table(spark, data_dir, "artist_embeddings")
 
 
+def _embedding_table(data_dir: str) -> str:
+    """Each catalogue has its own table, so that jobs on several do not mix them up."""
+    return f"{EMBEDDING_TABLE}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def current_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embedding table as the last job published it; before the first, the landed one."""
+    published = read_current(spark, table_root(spark), _embedding_table(data_dir), ARTIST_EMBEDDINGS)
+    return _stored(spark, data_dir) if published is None else published
+
+
 def embed_text_job(spark: SparkSession, data_dir: str, encoder=None) -> DataFrame:
     """Bio vectors of every clean artist with a bio, keyed by name and bio hash."""
     src = embeddings.bio_sources(_clean(spark, data_dir))
@@ -271,25 +286,24 @@ def bootstrap_embeddings_job(spark: SparkSession, data_dir: str, now=None,
     the appended rows; running it again over the published table adds none.
     """
     now = resolve_now(spark, now)
-    stored = _stored(spark, data_dir)
-    new_rows = embeddings.bootstrap_embeddings(_clean(spark, data_dir), stored, now, encoder)
+    before = current_embeddings(spark, data_dir)
+    new_rows = embeddings.bootstrap_embeddings(_clean(spark, data_dir), before, now, encoder)
     root = table_root(spark)
     path = append_rows(new_rows, root, f"{EMBEDDING_TABLE}_appended")
     appended = spark.read.schema(ARTIST_EMBEDDINGS).parquet(path)
-    publish_version(stored.unionByName(appended), root, EMBEDDING_TABLE)
+    publish_version(before.unionByName(appended), root, _embedding_table(data_dir))
     return appended
 
 
 def sync_embeddings_job(spark: SparkSession, data_dir: str, now=None,
                         encoder=None) -> DataFrame:
-    """Weekly merge; the new table version is published only once fully written."""
+    """Weekly merge into the table that the last job left; the new version is published only once fully written."""
     now = resolve_now(spark, now)
     checkpoint_dir(spark)
-    merged = embeddings.sync_embeddings(_clean(spark, data_dir), _stored(spark, data_dir),
+    merged = embeddings.sync_embeddings(_clean(spark, data_dir), current_embeddings(spark, data_dir),
                                         now, encoder)
-    root = table_root(spark)
-    publish_version(merged, root, EMBEDDING_TABLE)
-    return read_current(spark, root, EMBEDDING_TABLE, ARTIST_EMBEDDINGS)
+    return spark.read.schema(ARTIST_EMBEDDINGS).parquet(
+        publish_version(merged, table_root(spark), _embedding_table(data_dir)))
 
 
 def invalid_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,11 +349,9 @@ def latest_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_profile_job(spark: SparkSession, data_dir: str,
                       min_rows: int = quality.MIN_ROWS) -> DataFrame:
     """Row and column counts per table with the minimum-row-count rule."""
-    raw = _raw(spark, data_dir)
-    tables = {"artists_raw": raw,
-              "pipeline_runs": read_table(spark, data_dir, "pipeline_runs"),
-              "artist_embeddings": _stored(spark, data_dir),
-              "clean_artists": clean.clean_artists(raw)}
+    # Read without the declared schema, as a table may have more columns than that.
+    tables = {name: spark.read.parquet(table_path(data_dir, name)) for name in ("artists_raw", "pipeline_runs", "artist_embeddings")}
+    tables["clean_artists"] = _clean(spark, data_dir)
     return quality.table_profile(tables, min_rows)
 
 
@@ -396,7 +408,24 @@ def metric_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_embeddings_job(spark: SparkSession, data_dir: str, encoder=None) -> DataFrame:
     """Rebuild the embedding table from the log as all weekly merges would have left it, and publish it."""
     rebuilt = history.replay_embedding_merges(_raw(spark, data_dir), encoder)
-    return spark.read.parquet(publish_version(rebuilt, table_root(spark), EMBEDDING_TABLE))
+    return spark.read.parquet(publish_version(rebuilt, table_root(spark), _embedding_table(data_dir)))
+
+
+def refresh_plan_job(spark: SparkSession, data_dir: str, now=None, size: int = refresh.SAMPLE_SIZE,
+                     seed: int = refresh.SAMPLE_SEED) -> DataFrame:
+    """The known artists that the next run should check again."""
+    return refresh.refresh_plan(_raw(spark, data_dir), resolve_now(spark, now), size, seed)
+
+
+def tag_set_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists that two tags reach together and in common, by year, from the stored summaries of all runs.
+
+    Summaries of runs that have none yet are made first; the log's older runs are not read for them.
+    """
+    root, table = table_root(spark), f"tag_summaries/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    known = read_appended(spark, root, table, TAG_SUMMARIES).select("run_id").distinct()
+    append_rows(reach.tag_summaries(_raw(spark, data_dir).join(known, "run_id", "left_anti")), root, table)
+    return reach.tag_set_reach(read_appended(spark, root, table, TAG_SUMMARIES), _pairs(spark, data_dir))
 
 
 def resolve_artists_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,4 +437,9 @@ def resolve_artists_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_tags_job(spark: SparkSession, data_dir: str, min_votes: int = identity.MIN_VOTES) -> DataFrame:
     """Genre tags for untagged clean artists, from the artists with the most similar bios."""
     checkpoint_dir(spark)
-    return identity.suggest_tags(_clean(spark, data_dir), embeddings.similar_artists(_stored(spark, data_dir)), min_votes)
+    table = stored(_clean(spark, data_dir).select("artist_name", "tags"))
+    vectors = stored(embeddings.usable_vectors(_stored(spark, data_dir)))
+    # Only artists without tags ask for their neighbours.
+    asking = vectors.join(identity.untagged(table), "artist_name", "left_semi")
+    near = embeddings.rank_neighbors(embeddings.exact_neighbors_of(asking, vectors), embeddings.TOP_K)
+    return identity.suggest_tags(table, near, min_votes)

@@ -82,12 +82,28 @@ TAG_CO_OCCURRENCE = T.StructType([
     T.StructField("avg_listeners", T.DoubleType()),
 ])
 
+PENDING_RUNS = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("run_ts", T.TimestampType()),
+    T.StructField("max_new_artists", T.LongType()),
+    T.StructField("max_tags", T.LongType()),
+])
+
+TAG_SUMMARIES = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("run_ts", T.TimestampType()),
+    T.StructField("tag", T.StringType()),
+    T.StructField("artists", T.BinaryType()),
+])
+
 TABLES = {
     "artists_raw": ARTISTS_RAW,
     "pipeline_runs": PIPELINE_RUNS,
     "api_responses": API_RESPONSES,
     "artist_embeddings": ARTIST_EMBEDDINGS,
     "metric_results": METRIC_RESULTS,
+    "pending_runs": PENDING_RUNS,
+    "pending_responses": API_RESPONSES,
 }
 
 # Payload fields read from landed API bodies. Counts arrive as text. Lists are read as

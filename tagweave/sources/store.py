@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagweave.session import checkpoint_dir
+
 _MANIFEST = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("path", T.StringType()),
@@ -28,6 +30,17 @@ def _table_dir(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the cluster's shared checkpoint folder and read back.
+
+    Later steps read the written files, so nothing is computed twice and a lost
+    executor costs only the reading of its files.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish_version(df: DataFrame, root: str, table: str) -> str:
     """Write ``df`` as a new version of ``table`` under ``root`` and publish it.
 

@@ -11,7 +11,7 @@ from tagweave.session import NOW_CONF, resolve_now
 
 ARRAYS = [('["a", "b"]', ["a", "b"]), ('["a"]\n', ["a"]), (" [1, null] ", ["1", None]), ("[]", []),
           ('["a"] ["b"]', None), ('["a"] x', None), ("['a']", None), ('["a"', None), ('{"a": 1}', None),
-          ("not json", None), ("", None), (None, None), ('["a"],["b"]', None)]
+          ("not json", None), ("", None), (None, None), ('["a"],["b"]', None), ('["x"],2] junk', None), ('["x"],1]', None)]
 
 
 def test_arrays_are_whole_strict_json(spark):
@@ -21,12 +21,12 @@ def test_arrays_are_whole_strict_json(spark):
 
 
 def test_bodies_that_are_not_json_objects_decide_nothing(spark):
-    bodies = ['{"a": 1} junk', "{'a': 1}", "[1]", '{"a": 1}\n']
+    bodies = ['{"a": 1} junk', "{'a': 1}", "[1]", '{"a":1},2] junk', '{"a": 1}\n']
     rows = spark.createDataFrame(
         [(i, "run", "artist.getInfo", "x", 1, i + 1, 200, body) for i, body in enumerate(bodies)],
         "response_id bigint, run_id string, method string, request_key string, page int, attempt int, "
         "http_status int, body string")
-    assert [r["attempt"] for r in responses.request_outcomes(rows).select("attempt").collect()] == [4]
+    assert [r["attempt"] for r in responses.request_outcomes(rows, max_attempts=5).select("attempt").collect()] == [5]
 
 
 def test_pairs_of_a_long_tag_list(spark):

@@ -4,10 +4,10 @@ import pytest
 
 from tagweave.operators import clean, graph, quality
 from tagweave.plans import batch, nightly
-from tagweave.schemas import ARTIST_EMBEDDINGS, CLEAN_ARTISTS
-from tagweave.session import table_root
+from tagweave.schemas import CLEAN_ARTISTS
+from tagweave.session import TABLE_ROOT_CONF, table_root
 from tagweave.sources import read_current, read_table
-from tests.helpers import canon
+from tests.helpers import canon, data_dir
 
 
 def test_nightly_stops_before_writing_on_stale_runs(spark, sf001):
@@ -43,8 +43,17 @@ def test_validation_writes_conformed_and_quarantine(spark, odd):
             == responses.filter("NOT valid").count())
 
 
-def test_sync_job_publishes_complete_version(spark, sf001):
-    merged = batch.sync_embeddings_job(spark, sf001)
-    current = read_current(spark, table_root(spark), batch.EMBEDDING_TABLE, ARTIST_EMBEDDINGS)
-    assert merged.count() == current.count()
-    assert merged.select("artist_name").distinct().count() == merged.count()
+def test_embedding_jobs_continue_from_the_published_table(spark, tmp_path):
+    folder, root = data_dir("sf0.001"), spark.conf.get(TABLE_ROOT_CONF)
+    spark.conf.set(TABLE_ROOT_CONF, str(tmp_path))
+    try:
+        assert batch.bootstrap_embeddings_job(spark, folder).count() > 0
+        assert batch.bootstrap_embeddings_job(spark, folder).count() == 0
+        merged = batch.sync_embeddings_job(spark, folder)
+        assert merged.count() == batch.current_embeddings(spark, folder).count() == merged.select("artist_name").distinct().count()
+        rebuilt = batch.backfill_embeddings_job(spark, folder).select("artist_name", "bio_hash")
+        merged = batch.sync_embeddings_job(spark, folder).select("artist_name", "bio_hash")
+        assert set(merged.collect()) >= set(rebuilt.join(merged, ["artist_name", "bio_hash"]).collect())
+        assert merged.count() == rebuilt.count()
+    finally:
+        spark.conf.set(TABLE_ROOT_CONF, root)
