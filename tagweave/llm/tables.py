@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagweave.session import checkpoint_dir
+from tagweave.sources import stored
+
+__all__ = ["fold", "read_corpus_table", "stored"]
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,18 +15,6 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once to the cluster's shared checkpoint folder and read back.
-
-    Later steps read the written files, so nothing is computed twice and a lost
-    executor costs only the reading of its files.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/stored-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def fold(doc_id: Column, folds: int) -> Column:
     """Fold of a document: the CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string")) % F.lit(folds)
