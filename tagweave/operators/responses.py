@@ -38,6 +38,10 @@ def _object_keys():
     return F.when(is_whole_json("body"), F.json_object_keys("body"))
 
 
+def _may_decide(keys: Column, max_attempts: int) -> Column:
+    return (F.col("http_status") == 200) & keys.isNotNull() & (F.col("attempt") <= max_attempts)
+
+
 def request_outcomes(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """One row per request with its deciding attempt and attempt-row counts.
 
@@ -46,8 +50,7 @@ def request_outcomes(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) ->
     Equal attempt numbers of one request are ordered by ``response_id``.
     """
     keys = _object_keys()
-    decides = ((F.col("http_status") == 200) & keys.isNotNull()
-               & (F.col("attempt") <= max_attempts))
+    decides = _may_decide(keys, max_attempts)
     decision = F.struct(
         F.col("attempt").alias("attempt"),
         F.array_contains(keys, "error").alias("has_error"),
@@ -122,20 +125,39 @@ def _entries(texts: Column, schema: T.StructType) -> Column:
     return F.transform(texts, lambda text: F.from_json(text, schema))
 
 
+def _profile_fields() -> list[Column]:
+    """The typed profile in ``p``, a parsed body, of the artist asked for as ``requested_name``."""
+    a = F.col("p.artist")
+    return [strip_ws(F.coalesce(a["name"], F.col("requested_name"))).alias("artist_name"),
+            F.coalesce(a["mbid"], F.lit("")).alias("mbid"),
+            long_or_zero(a["stats"]["listeners"]).alias("listeners"),
+            long_or_zero(a["stats"]["playcount"]).alias("playcount"),
+            normalize_tag_names(_entries(a["tags"]["tag"], NAMED_ENTRY)).alias("tags"),
+            clean_bio(a["bio"]["summary"]).alias("bio_summary")]
+
+
 def parse_artist_info(usable: DataFrame) -> DataFrame:
     """One typed profile per usable ``artist.getInfo`` answer."""
-    a = F.col("p.artist")
     parsed = _usable_of(usable, ARTIST_INFO).select(
         "run_id", F.col("request_key").alias("requested_name"),
         F.from_json("body", ARTIST_INFO_BODY).alias("p"))
-    return parsed.select(
-        "run_id", "requested_name",
-        strip_ws(F.coalesce(a["name"], F.col("requested_name"))).alias("artist_name"),
-        F.coalesce(a["mbid"], F.lit("")).alias("mbid"),
-        long_or_zero(a["stats"]["listeners"]).alias("listeners"),
-        long_or_zero(a["stats"]["playcount"]).alias("playcount"),
-        normalize_tag_names(_entries(a["tags"]["tag"], NAMED_ENTRY)).alias("tags"),
-        clean_bio(a["bio"]["summary"]).alias("bio_summary"))
+    return parsed.select("run_id", "requested_name", *_profile_fields())
+
+
+def artist_answers(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Attempts that can decide a keyed ``artist.getInfo`` request, each with its ``profile`` (NULL: an error answer).
+
+    The lowest (attempt, response_id) of a request decides it, so answers can
+    be merged in any order and any number of times.
+    """
+    keys = _object_keys()
+    parsed = (responses.where((F.col("method") == ARTIST_INFO) & F.col("request_key").isNotNull())
+              .where(_may_decide(keys, max_attempts))
+              .select("run_id", F.col("request_key").alias("requested_name"), "page", "attempt", "response_id",
+                      "fetched_at", F.array_contains(keys, "error").alias("error"),
+                      F.from_json("body", ARTIST_INFO_BODY).alias("p")))
+    return parsed.select("run_id", "requested_name", "page", "attempt", "response_id", "fetched_at",
+                         F.when(~F.col("error"), F.struct(*_profile_fields())).alias("profile"))
 
 
 def seed_tags(usable: DataFrame, pages: int = TOP_TAGS_PAGES) -> DataFrame:

@@ -6,8 +6,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagweave.operators import (catalog, clean, embeddings, graph, history, identity, quality,
-                                reach, refresh, runs)
+from tagweave.operators import (catalog, clean, communities, cover, embeddings, graph, history, identity,
+                                quality, reach, refresh, runs)
 from tagweave.operators import responses as resp
 from tagweave.schemas import ARTIST_EMBEDDINGS, CLEAN_ARTISTS, TAG_CO_OCCURRENCE, TAG_SUMMARIES
 from tagweave.session import checkpoint_dir, resolve_now, table_root
@@ -91,6 +91,18 @@ def tag_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.tag_components(_pairs(spark, data_dir))
 
 
+def genre_communities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres: groups of tags that go together far more than chance."""
+    checkpoint_dir(spark)
+    return communities.genre_communities(_pairs(spark, data_dir))
+
+
+def seed_tag_cover_job(spark: SparkSession, data_dir: str, margin_pct: int = cover.MARGIN_PCT) -> DataFrame:
+    """Few seed tags that together reach every tagged artist, best first."""
+    checkpoint_dir(spark)
+    return cover.seed_tag_cover(_clean(spark, data_dir), margin_pct)
+
+
 def approx_tag_co_occurrence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair artist counts for very large catalogues, pruning rare tags first."""
     checkpoint_dir(spark)
