@@ -4,7 +4,8 @@ A division is judged by its modularity: the share of the pair weight inside
 communities, less the share that chance would put there. Tags first move one
 by one to the community that raises it most, then whole communities do, and
 this is repeated until neither helps. Communities that have come apart are
-split into their connected parts, which always raises it.
+split into their connected parts, which always raises it. Every step is
+written and read back, so that plans stay as short as that of the first.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.operators.components import connected_components
+from tagweave.sources import stored
 
 # A step must raise the modularity by more than this.
 MIN_GAIN = 5e-7
@@ -73,7 +75,7 @@ def _settle(links: DataFrame, nodes: DataFrame, total: int, tag: str) -> tuple[D
     hinder each other and the modularity does not rise, they are taken back and
     only moves that share no community are made, which always raises it.
     """
-    moves = _best_moves(links, nodes, total).checkpoint()
+    moves = stored(_best_moves(links, nodes, total))
     value, useful = _modularity_and_moves(moves, total)
     moved, step = False, 0
     while useful:
@@ -86,7 +88,7 @@ def _settle(links: DataFrame, nodes: DataFrame, total: int, tag: str) -> tuple[D
         for goes in ways:
             after = goes.select("node", "degree", F.when(F.col("goes"), F.coalesce("target", alone))
                                 .otherwise(F.col("community")).alias("community"))
-            tried = _best_moves(links, after, total).checkpoint()
+            tried = stored(_best_moves(links, after, total))
             new_value, new_useful = _modularity_and_moves(tried, total)
             if new_value > value:
                 break
@@ -104,8 +106,8 @@ def _between(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """The same graph with each community as one node, linked to itself by what is inside it."""
     a = nodes.select("node", F.col("community").alias("a"))
     b = nodes.select(F.col("node").alias("other"), F.col("community").alias("b"))
-    return (links.join(a, "node").join(b, "other").groupBy(F.col("a").alias("node"), F.col("b").alias("other"))
-            .agg(F.sum("weight").alias("weight")).checkpoint())
+    return stored(links.join(a, "node").join(b, "other").groupBy(F.col("a").alias("node"), F.col("b").alias("other"))
+                  .agg(F.sum("weight").alias("weight")))
 
 
 def _connected_parts(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -114,8 +116,8 @@ def _connected_parts(links: DataFrame, nodes: DataFrame) -> DataFrame:
     b = nodes.select(F.col("node").alias("other"), F.col("community").alias("b"))
     inside = links.join(a, "node").join(b, "other").where("a = b AND node < other").select("node", "other")
     parts = connected_components(inside, "node", "other")
-    return (nodes.drop("community").join(parts, "node", "left")
-            .withColumn("community", F.coalesce("component", "node")).drop("component").checkpoint())
+    return stored(nodes.drop("community").join(parts, "node", "left")
+                  .withColumn("community", F.coalesce("component", "node")).drop("component"))
 
 
 def genre_communities(pairs: DataFrame) -> DataFrame:
@@ -131,7 +133,7 @@ def genre_communities(pairs: DataFrame) -> DataFrame:
                    F.struct(F.col("tag_b").alias("node"), F.col("tag_a").alias("other")))
     links = pairs.select(F.explode(ends).alias("e"), F.col("artist_count").alias("weight")).select("e.*", "weight")
     itself = links.select("node", F.col("node").alias("other"), F.lit(0).cast("bigint").alias("weight")).distinct()
-    links = links.unionByName(itself).checkpoint()
+    links = stored(links.unionByName(itself))
     total = links.agg(F.sum("weight")).first()[0]
     if not total:
         return pairs.sparkSession.createDataFrame(
@@ -144,7 +146,7 @@ def genre_communities(pairs: DataFrame) -> DataFrame:
         merged, value, groups_moved = _settle(groups, _with_degrees(groups), total, f"{turn}g")
         if groups_moved:
             names = merged.select(F.col("node").alias("community"), F.col("community").alias("into"))
-            nodes = nodes.join(names, "community").select("node", "degree", F.col("into").alias("community")).checkpoint()
+            nodes = stored(nodes.join(names, "community").select("node", "degree", F.col("into").alias("community")))
         if tags_moved or groups_moved:
             continue
         parts = _connected_parts(links, nodes)

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagweave.sources import stored
+
 MARGIN_PCT = 90
 
 
@@ -27,7 +29,7 @@ def seed_tag_cover(clean: DataFrame, margin_pct: int = MARGIN_PCT) -> DataFrame:
     Artists without a tag are left out; NULL and empty tags do not count.
     """
     named = F.filter("tags", lambda t: t.isNotNull() & (t != ""))
-    left = clean.select("artist_name", F.explode(F.array_distinct(named)).alias("tag")).checkpoint()
+    left = stored(clean.select("artist_name", F.explode(F.array_distinct(named)).alias("tag")))
     rounds = []
     place = F.struct((-F.col("reach")).alias("less"), "tag").alias("place")
     while True:
@@ -35,7 +37,7 @@ def seed_tag_cover(clean: DataFrame, margin_pct: int = MARGIN_PCT) -> DataFrame:
         kept = (left.join(reach, "tag").groupBy("artist_name").agg(F.min(place).alias("place"))
                 .groupBy("place.tag").agg(F.count(F.lit(1)).alias("kept")))
         line = reach.join(kept, "tag", "left").select("tag", "reach", F.coalesce("kept", F.lit(0)).alias("kept"))
-        line = line.checkpoint()
+        line = stored(line)
         enough = F.col("kept") * 100
         waits = F.when(enough < F.col("reach") * margin_pct, F.col("reach")).otherwise(0)
         waiting = line.agg(F.max(waits)).first()[0]
@@ -43,14 +45,14 @@ def seed_tag_cover(clean: DataFrame, margin_pct: int = MARGIN_PCT) -> DataFrame:
             break
         taken = line.where(enough >= F.greatest("reach", F.lit(waiting)) * margin_pct).select("tag", "reach")
         reached = left.join(taken, "tag").groupBy("artist_name").agg(F.min(place).alias("place"))
-        marked = left.join(reached, "artist_name", "left").checkpoint()
+        marked = stored(left.join(reached, "artist_name", "left"))
         rounds.append(marked.where(F.col("tag") == F.col("place.tag"))
                       .select(F.lit(len(rounds)).alias("round"), "place"))
         left = marked.where("place IS NULL").select("artist_name", "tag")
     if not rounds:
         return clean.sparkSession.createDataFrame([], "tag string, position bigint, new_artists bigint, covered bigint")
-    chosen = (reduce(DataFrame.unionByName, rounds).groupBy("round", "place")
-              .agg(F.count(F.lit(1)).alias("new_artists")).checkpoint())
+    chosen = stored(reduce(DataFrame.unionByName, rounds).groupBy("round", "place")
+                    .agg(F.count(F.lit(1)).alias("new_artists")))
     # One row a round: what was chosen and reached before it.
     earlier = Window.orderBy("round").rowsBetween(Window.unboundedPreceding, -1)
     before = (chosen.groupBy("round").agg(F.count(F.lit(1)).alias("n"), F.sum("new_artists").alias("artists"))
