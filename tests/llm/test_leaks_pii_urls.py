@@ -109,6 +109,17 @@ def test_only_numbers_with_a_right_check_digit_are_cards(spark):
     assert len(given) > 20 and len(set(given.values())) == len(given) and not set(given) & set(given.values())
 
 
+def test_phone_numbers_as_long_as_card_numbers_are_replaced(spark):
+    # Made-up numbers, most of which have a wrong check digit for a card.
+    numbers = [f"{n}{i:04d}" for i in range(20) for n in ("491512345", "5499403869", "54994038693")]
+    texts = [f"call 00{n} or +{n}." for n in numbers]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = [r.text for r in replace_personal_data(docs, "secret").orderBy("doc_id").collect()]
+    pairs = [re.fullmatch(r"call 00(\d+) or \+(\d+)\.", text).groups() for text in got]
+    assert all(a == b and len(a) == len(n) for (a, b), n in zip(pairs, numbers))
+    assert len({a for a, _ in pairs}) == len(numbers) and not {a for a, _ in pairs} & set(numbers)
+
+
 def test_names_are_replaced_whole(spark):
     # Made-up people. What is to stay in clear stands around the braces.
     texts = ["Mr {John} {Smith} left", "Mrs {Smith}-{Jones}, too", "Mr. {McDonald}'s farm", "Mr {O'Brien} and Sir {O’Brien}", "Herr Dr. {Maier} kam",
