@@ -1,9 +1,9 @@
 import tempfile
-
+from concurrent.futures import ThreadPoolExecutor
 
 from tagweave.operators import clean, graph
 from tagweave.schemas import ARTISTS_RAW
-from tagweave.sources import read_table
+from tagweave.sources import Publication, published_paths, read_table
 from tagweave.sources.catalog import conform, register_tables
 
 
@@ -43,3 +43,19 @@ def test_missing_table_reads_as_empty_first_run(spark):
     assert df.count() == 0 and df.schema == ARTISTS_RAW
     from tagweave.operators import refresh
     assert refresh.load_baseline(df).count() == 0
+
+
+def test_several_jobs_publish_at_a_time(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def publish(i):
+        publication = Publication(spark, root, f"job{i}", "input")
+        for table in ("a", "b", "c"):
+            publication.table(table, lambda: spark.range(i, i + 1))
+        publication.publish()
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(publish, range(6)))
+    for i in range(6):
+        [path] = published_paths(spark, root, f"job{i}", "c")
+        assert spark.read.parquet(path).first()[0] == i
