@@ -3,9 +3,11 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagweave.operators import reach, refresh
 from tagweave.schemas import ARTISTS_RAW
+from tests.helpers import canon
 
 NOW = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 RNG = random.Random(21)
@@ -54,3 +56,16 @@ def test_artists_not_seen_for_long_are_drawn_more_often(spark):
     for name, weight in {"a": 1, "b": 2, "c": 5, "d": 12, "f": 1}.items():
         share = weight / 21
         assert abs(firsts[name] - 300 * share) < 4 * (300 * share * (1 - share)) ** 0.5 + 1
+
+
+def test_sampled_artists_have_the_baseline_of_the_whole_log(spark):
+    rows = [(f"r{i % 3}", dt.datetime(2025, 1, 1 + i % 3), RNG.choice([str.upper, str.lower])(f"name {RNG.randrange(60)}"), f'["t{i}"]')
+            for i in range(300)] + [("r", dt.datetime(2025, 1, 9), None, "[]")]
+    old, new = log_rows(spark, rows[:200]).cache(), log_rows(spark, rows[200:]).withColumn("row_seq", F.col("row_seq") + 200).cache()
+    names = refresh.known_names(old)
+    for n, seed in ((7, 1), (7, 2), (500, 1)):
+        drawn = refresh.sampled_baseline(old, names, new, n, seed)
+        assert canon(drawn.collect()) == canon(refresh.sample_keys(refresh.load_baseline(old.unionByName(new)), n, seed).collect())
+    # Only rows of drawn artists are grouped: the filter stands below the aggregate that keeps their tags.
+    plan = refresh.sampled_baseline(old, names, new, 7)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftSemi") > plan.index("max(")
