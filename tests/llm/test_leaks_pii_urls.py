@@ -183,6 +183,24 @@ def test_clashing_surrogates_are_derived_again(spark):
     assert len(set(given)) == 900 and not set(given) & {r[0] for r in rows}
 
 
+def test_short_entities_get_longer_surrogates_when_all_short_ones_are_taken(spark):
+    # Made-up addresses and secrets: every address of one letter and digit, and secrets that are mostly signs.
+    mails = [f"{a}@{b}.com" for a in "abcdefghijklmnopqrstuvwxyz0123456789" for b in "abcdefghijklmnopqrstuvwxyz0123456789"] + ["_@-.com"]
+    tokens = [f"{a}{i}$$$$$$" for a in "abcdefgh" for i in range(10)]
+    texts = [f"mail {m} now" for m in mails] + [f"token={t} now" for t in tokens]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = [re.fullmatch(r"(?:mail |token=)(\S+) now", r.text)[1] for r in replace_personal_data(docs, "secret").orderBy("doc_id").collect()]
+    assert len(set(got)) == len(texts) and not set(got) & {*mails, *tokens}
+    assert all(re.fullmatch(r"\S+@\S+\.com", new) for new in got[:len(mails)])
+
+
+def test_masked_secrets_stay(spark):
+    # Made-up settings with a masked secret.
+    text = '{"key":"********","b1":2}'
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    assert replace_personal_data(docs, "secret").first().text == text
+
+
 def test_addresses_leave_the_private_network_when_it_is_full(spark):
     octets = F.split(surrogate(F.lit("192.168.7.21"), F.col("id").cast("int"), "k"), r"\.").cast("array<int>")
     first = [r[0] for r in spark.range(400).select(octets.alias("x")).orderBy("id").select(F.col("x")[0]).collect()]
