@@ -36,6 +36,18 @@ def test_reach_of_tags_is_close_to_exact_counts(spark):
         assert abs(r.both_estimate - len(a & b)) <= 0.05 * len(a | b) and 0 <= r.both_estimate <= r.either_estimate
 
 
+def test_sketches_are_copied_for_blocks_of_tags_not_for_pairs(spark):
+    tags = [f"t{i}" for i in range(24)]
+    rows = [("r", dt.datetime(2025, 1, 1), f"artist {i}", str(RNG.sample(tags, 12)).replace("'", '"')) for i in range(200)]
+    summaries = reach.tag_summaries(log_rows(spark, rows)).cache()
+    pairs = spark.createDataFrame([(a, b) for a in tags for b in tags if a < b], "tag_a string, tag_b string")
+    answers = reach.tag_set_reach(summaries, pairs, block_tags=8)
+    assert canon(answers.collect()) == canon(reach.tag_set_reach(summaries, pairs, block_tags=100).collect())
+    assert answers.count() == pairs.count()
+    held = reach.blocks_of_sketches(summaries, reach.pairs_in_blocks(pairs, 3))
+    assert held.agg(F.sum(F.size("sketches"))).first()[0] <= 24 * 5
+
+
 def test_artists_not_seen_for_long_are_drawn_more_often(spark):
     days = {"a": 1, "B": 2, "c": 5, "d": 12}
     rows = [("r", NOW.replace(tzinfo=None) - dt.timedelta(days=n, hours=3), name, "[]") for name, n in days.items()]
