@@ -33,7 +33,8 @@ def _best_moves(links: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
     nodes = nodes.select("node", "degree", "community").join(sizes, "community")
     there = nodes.select(F.col("node").alias("other"), F.col("community").alias("target"), F.col("size").alias("room"))
     here = ["node", "degree", "community", "size"]
-    towards = (links.join(there, "other").join(nodes, "node").groupBy(*here, "target", "room")
+    # There are far more links than nodes. They are shuffled, as a broadcast would pass them through Spark's driver at every step.
+    towards = (links.join(there.hint("shuffle_hash"), "other").join(nodes.hint("shuffle_hash"), "node").groupBy(*here, "target", "room")
                .agg(F.sum("weight").alias("all"),
                     F.sum(F.when(F.col("node") != F.col("other"), F.col("weight")).otherwise(0)).alias("weight")))
     own = F.col("target") == F.col("community")

@@ -7,10 +7,18 @@ from collections import Counter
 from tagweave.operators import communities, cover
 from tagweave.operators import responses as R
 from tagweave.schemas import API_RESPONSES
+from tagweave.sources import stored
 from tagweave.streaming import profiles
 from tests.helpers import canon
 
 
+def test_links_are_not_broadcast_at_each_step(spark):
+    links = stored(spark.range(2000).selectExpr("concat('t', id % 40) AS node", "concat('t', id % 37) AS other", "id AS weight"))
+    nodes = stored(spark.range(40).selectExpr("concat('t', id) AS node", "id AS degree", "concat('t', id % 5) AS community"))
+    plan = communities._best_moves(links, nodes, 100)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2 and plan.count("BroadcastHashJoin") <= 2
+
+
 def test_cover_reaches_every_tagged_artist_within_the_margin(spark):
     sets = [["rock", "indie"]] * 5 + [["rock", "pop"]] * 4 + [["indie", "pop"]] * 4 + [["jazz", None, ""]] * 3
     sets += [["folk", "jazz", "jazz"], ["solo"], [], None, [None, ""]]
