@@ -201,6 +201,14 @@ def test_masked_secrets_stay(spark):
     assert replace_personal_data(docs, "secret").first().text == text
 
 
+def test_the_plan_derives_each_digest_once(spark):
+    # The driver copies the plan many times, so what all characters of a surrogate share must not be repeated in it.
+    entities = spark.createDataFrame([("ann@example.org", 0)], "entity string, attempt int")
+    given = entities.select(surrogate(F.col("entity"), F.col("attempt"), "k").alias("given"))
+    plan = given._jdf.queryExecution().analyzed().toString()
+    assert 1 <= plan.count("sha2(") <= 3  # of a word alone, of a name's words and of all else
+
+
 def test_addresses_leave_the_private_network_when_it_is_full(spark):
     octets = F.split(surrogate(F.lit("192.168.7.21"), F.col("id").cast("int"), "k"), r"\.").cast("array<int>")
     first = [r[0] for r in spark.range(400).select(octets.alias("x")).orderBy("id").select(F.col("x")[0]).collect()]
